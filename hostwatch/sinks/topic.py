@@ -8,7 +8,6 @@ topic source yields, so a downstream job reads it like a topic.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostwatch.sources.topics import kafka_options
 
 
 def as_messages(df: DataFrame, columns=None) -> DataFrame:
@@ -30,14 +29,21 @@ def publish_batch(df: DataFrame, target: str, topic: str | None = None, servers:
 
 def stream_publish(df: DataFrame, checkpoint: str, target: str | None = None, topic: str | None = None,
                    servers: str | None = None, output_mode: str = "append", trigger: dict | None = None):
-    """Start a streaming publish of ``value``: Kafka sink, or an append-only spool folder."""
+    """Start a streaming publish of ``value`` to Kafka, or to spool folder ``target``.
+
+    The spool is written per micro-batch under ``batch_id=N`` with
+    overwrite, so a replayed batch republishes the same files and update
+    mode (which file sinks reject) works too.
+    """
     if servers:
         writer = (df.select(F.col("value").cast("binary")).writeStream.format("kafka")
-                  .options(**kafka_options(servers, topic)).option("topic", topic))
+                  .option("kafka.bootstrap.servers", servers).option("topic", topic))
     else:
-        spooled = df.select(F.lit(None).cast("bigint").alias("msg_offset"), F.lit(None).cast("int").alias("msg_partition"),
-                            F.current_timestamp().alias("broker_ts"), F.col("value").cast("binary").alias("value"))
-        writer = spooled.writeStream.format("parquet").option("path", target)
+        def write(batch: DataFrame, batch_id: int) -> None:
+            spooled = batch.select(F.lit(None).cast("bigint").alias("msg_offset"), F.lit(None).cast("int").alias("msg_partition"),
+                                   F.current_timestamp().alias("broker_ts"), F.col("value").cast("binary").alias("value"))
+            spooled.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        writer = df.writeStream.foreachBatch(write)
     writer = writer.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)

@@ -15,3 +15,21 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch read of table ``name``; projections and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` as a stream of the files it consists of.
+
+    A table stored as one file is streamed through its folder with a file
+    name filter, since a file stream source watches folders.
+    """
+    from hostwatch.sinks import fs
+
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.is_dir(spark, path):
+        return reader.parquet(path)
+    folder, _, base = path.rpartition("/")
+    return reader.option("pathGlobFilter", base).parquet(folder)
