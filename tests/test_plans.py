@@ -28,6 +28,7 @@ def test_archive_scan_prunes_partitions(spark, data_dir, tmp_folder):
     from hostwatch.sinks.archive import read_archive
 
     df = read_archive(spark, path, schemas.METRICS_ARCHIVE_SCHEMA, hostname="localhost.localdomain", month="202604")
-    files = df.inputFiles()
-    assert files and all("hostname=localhost.localdomain/month=202604/" in f for f in files)
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert filters and "localhost.localdomain" in filters[0] and "202604" in filters[0]
     assert all(r.month == "202604" for r in df.collect())
