@@ -56,6 +56,18 @@ def decode_json(text: Column, schema, exact_numbers: bool = True) -> Column:
     return F.from_json(quote_bare_numbers(text) if exact_numbers else text, schema)
 
 
+def parse_once(parsed: Column) -> Column:
+    """Mark an expensive per-row parse so the optimizer evaluates it exactly once.
+
+    Catalyst pushes filters below deterministic projections and copies the
+    projected expression into the filter, so a filter on a decoded field
+    would parse the payload again (once per reference). The guard on the
+    task's partition id is always true but nondeterministic, which keeps
+    filters above the projection that decodes.
+    """
+    return F.when(F.spark_partition_id() >= F.lit(0), parsed)
+
+
 def payload_text(value: Column) -> Column:
     """Message payload bytes as UTF-8 text."""
     return value.cast("string")

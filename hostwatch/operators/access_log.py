@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostwatch import config
+from hostwatch.functions.json import parse_once
 from hostwatch.functions.time import format_utc, parse_zoned
 
 _QUOTED = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
@@ -44,7 +45,7 @@ def parse_access_log(df: DataFrame, line_col: str = "line", keep=("file_path", "
     """
     replacement = _HIT + _SEP.join(f"${i + 1}" for i in range(len(_GROUPS)))
     rewritten = F.regexp_replace(F.col(line_col), F.lit(LINE_PATTERN), F.lit(replacement))
-    staged = df.select(*keep, F.col(line_col), rewritten.alias("_r"))
+    staged = df.select(*keep, F.col(line_col), parse_once(rewritten).alias("_r"))
     hit = F.startswith(F.col("_r"), F.lit(_HIT)) & (F.size(F.split(F.col("_r"), _SEP, -1)) == F.lit(len(_GROUPS)))
     parts = F.split(F.substring(F.col("_r"), 2, 1 << 30), _SEP, -1)
     groups = staged.select(*keep, F.col(line_col), F.coalesce(hit, F.lit(False)).alias("matched"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hostwatch import config, schemas
 from hostwatch.functions.casts import to_float, to_int
-from hostwatch.functions.json import decode_json, payload_text
+from hostwatch.functions.json import decode_json, parse_once, payload_text
 from hostwatch.functions.time import format_utc, parse_utc
 
 
@@ -22,7 +22,7 @@ _PARSED = "_payload"
 def _decoded(df: DataFrame, keep, schema, exact_numbers: bool = True) -> DataFrame:
     # The decoded struct is its own column, so the optimizer evaluates the
     # parse once per row instead of once per extracted field.
-    return df.select(*keep, decode_json(payload_text(F.col("value")), schema, exact_numbers).alias(_PARSED))
+    return df.select(*keep, parse_once(decode_json(payload_text(F.col("value")), schema, exact_numbers)).alias(_PARSED))
 
 
 def _metric_columns(parsed: Column, leaves=None):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hostwatch import config, schemas
 from hostwatch.functions.casts import to_int
-from hostwatch.functions.json import decode_json, is_json_object, payload_text
+from hostwatch.functions.json import decode_json, is_json_object, parse_once, payload_text
 from hostwatch.functions.time import parse_utc
 
 _REJECT_COLUMNS = ["msg_partition", "msg_offset", "reason", "value"]
@@ -26,7 +26,7 @@ def metric_reject_reason(df: DataFrame, time_format: str = config.PAYLOAD_TIME_F
     """Add ``reason``: 'payload', 'hostname' or 'time' for unusable metric messages, else NULL."""
     text = payload_text(F.col("value"))
     schema = "`hostname` string, `@timestamp` string"
-    parsed = df.withColumn("_valid", is_json_object(text)).withColumn("_m", decode_json(text, schema, exact_numbers=False))
+    parsed = df.withColumn("_valid", parse_once(is_json_object(text))).withColumn("_m", parse_once(decode_json(text, schema, exact_numbers=False)))
     host = F.col("_m.hostname")
     stamp = F.col("_m").getField("@timestamp")
     reason = _first_reason([
@@ -45,7 +45,7 @@ def metric_payload_rejects(df: DataFrame) -> DataFrame:
 def access_reject_reason(df: DataFrame, time_format: str = config.PAYLOAD_TIME_FORMAT) -> DataFrame:
     """Add ``reason``: 'payload', 'time' or 'code' for unusable access messages, else NULL."""
     text = payload_text(F.col("value"))
-    parsed = df.withColumn("_valid", is_json_object(text)).withColumn("_a", decode_json(text, schemas.ACCESS_SCHEMA, exact_numbers=False))
+    parsed = df.withColumn("_valid", parse_once(is_json_object(text))).withColumn("_a", parse_once(decode_json(text, schemas.ACCESS_SCHEMA, exact_numbers=False)))
     reason = _first_reason([
         ("payload", ~F.col("_valid")),
         ("time", parse_utc(F.col("_a.timestamp"), time_format).isNull()),

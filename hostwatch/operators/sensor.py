@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostwatch import config
-from hostwatch.functions.json import decode_json, is_json_object
+from hostwatch.functions.json import decode_json, is_json_object, parse_once
 from hostwatch.functions.time import parse_utc
 
 _FIELDS = "`date` string, `main` string, `reading` string"
@@ -19,7 +19,7 @@ def parse_sensor_lines(df: DataFrame, time_key: str = "date", time_format: str =
     """
     valid = is_json_object(F.col("line"))
     schema = _FIELDS if time_key == "date" else f"`{time_key}` string, `main` string, `reading` string"
-    staged = df.select(*keep, "line", valid.alias("valid"), decode_json(F.col("line"), schema).alias("_j"))
+    staged = df.select(*keep, "line", parse_once(valid).alias("valid"), parse_once(decode_json(F.col("line"), schema)).alias("_j"))
     out = staged.select(
         *keep, "valid",
         F.col("_j").getField(time_key).alias("date"),

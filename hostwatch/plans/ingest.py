@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hostwatch import config, schemas
 from hostwatch.functions.casts import to_float
-from hostwatch.functions.json import decode_json, is_json_object
+from hostwatch.functions.json import decode_json, is_json_object, parse_once
 from hostwatch.functions.time import floor_seconds, utc_minute
 from hostwatch.operators import access_log as AL
 from hostwatch.operators import alerts as A
@@ -173,7 +173,7 @@ def collector_disk_write_alerts(spark: SparkSession, tables_dir: str, threshold=
     records = _collector(spark, tables_dir).where(F.col("tag") == F.lit("sensor.resource"))
     schema = schemas.metrics_schema(schemas.METRIC_TYPED_COLUMNS)
     staged = records.select(floor_seconds(F.col("event_time"), 1).alias("event_time"),
-                            F.when(is_json_object(F.col("record")), decode_json(F.col("record"), schema, exact_numbers=False)).alias("_m"))
+                            parse_once(F.when(is_json_object(F.col("record")), decode_json(F.col("record"), schema, exact_numbers=False))).alias("_m"))
     staged = staged.where(F.col("_m").isNotNull())
     cols = [F.col("_m.hostname").alias("hostname")]
     for group, prefix, names in schemas.METRIC_GROUPS:
