@@ -21,7 +21,7 @@ from hostwatch.plans.common import materialize
 from hostwatch.session import run_folder
 from hostwatch.sinks.console import show_batch
 from hostwatch.sinks.quarantine import write_quarantine
-from hostwatch.sinks.topic import as_messages, publish_batch
+from hostwatch.sinks.topic import publish_batch
 from hostwatch.sources.tables import read_table
 
 PARSED_OUTPUT = ["file_path", "line_no", "host", "user", "method", "path", "code", "size", "referer", "agent", "time", "event_time"]
@@ -128,10 +128,9 @@ def collector_dispatch(spark: SparkSession, tables_dir: str, out: str | None = N
     out = out or run_folder(spark, "collector-dispatch")
     routed = materialize(spark, C.dispatch(_collector(spark, tables_dir)), f"{out}/routed")
     topics = routed.where(F.col("destination").startswith("topic:"))
-    for topic in [r for r in C.DEFAULT_RULES if r[1].startswith("topic:")]:
-        name = topic[1][len("topic:"):]
-        publish_batch(as_messages(topics.where(F.col("destination") == F.lit(topic[1])).select("record")
-                                  .select(F.col("record").alias("value"))), f"{out}/topic/{name}")
+    messages = topics.select(F.substring(F.col("destination"), 7, 1 << 16).alias("topic"),
+                             F.current_timestamp().alias("broker_ts"), F.col("record").cast("binary").alias("value"))
+    messages.write.mode("append").partitionBy("topic").parquet(f"{out}/topic")
     files = routed.where(F.col("destination") == F.lit("file")).select("final_tag", "event_time", "record")
     files.write.mode("append").option("timestampFormat", _TS_FORMAT).json(f"{out}/file")
     show_batch(routed.where(F.col("destination") == F.lit("stdout")))
