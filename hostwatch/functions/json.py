@@ -61,7 +61,7 @@ def parse_once(parsed: Column) -> Column:
 
     Catalyst pushes filters below deterministic projections and copies the
     projected expression into the filter, so a filter on a decoded field
-    would parse the payload again (once per reference). The guard on the
+    would parse the payload again (once per use). The guard on the
     task's partition id is always true but nondeterministic, which keeps
     filters above the projection that decodes.
     """

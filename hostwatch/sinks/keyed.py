@@ -1,7 +1,7 @@
 """A keyed table with one current row per key, updated by idempotent upserts.
 
 Where a key-value store with upsert (such as a Kudu table) is available the
-jobs write there; this module gives the same contract on plain storage:
+jobs write there; this module gives the same guarantee on plain storage:
 
 * ``<path>/version=N/kind=delta``    the winning rows of micro-batch ``N``,
   written with overwrite, so replaying batch ``N`` after a restart writes

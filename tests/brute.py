@@ -1,4 +1,4 @@
-"""Plain-Python reference decoders used to check the Spark operators on small tables."""
+"""Plain-Python decoders used to check the Spark operators on small tables."""
 
 import datetime
 import json

@@ -1,4 +1,4 @@
-"""Windows and alerts on literal samples, and against a Python reference on the odd tables."""
+"""Windows and alerts on literal samples, and against plain Python on the odd tables."""
 
 import datetime
 import json
@@ -65,7 +65,7 @@ def test_bursts_need_three_in_one_group_and_minute(spark):
     assert {r.key for r in bursts} == {"e_2024-02-01 10:00:00"}
 
 
-def test_disk_alerts_match_python_reference(spark, data_dir):
+def test_disk_alerts_match_plain_python(spark, data_dir):
     msgs = spark.read.parquet(f"{data_dir}/odd/metric_msgs.parquet")
     got = {(r.hostname, r.window_start): r for r in A.disk_write_alerts(D.metrics_typed(msgs, keep=())).collect()}
     sums = defaultdict(lambda: [[0.0, 0] for _ in range(4)])
