@@ -72,22 +72,26 @@ class KeyedTable:
         return sorted(out)
 
     def current(self) -> DataFrame:
-        """The table now: one row per key from the newest version holding it."""
+        """The table now: one row per key from the newest version holding it.
+
+        All versions are one relation (``version`` and ``kind`` come from the
+        folder names); versions older than the newest snapshot are pruned
+        before any file is read.
+        """
         present = self.versions()
-        snapshots = [v for v, k in present if k == "snapshot"]
-        floor = max(snapshots) if snapshots else None
-        paths = [self._folder(v, k) for v, k in present if floor is None or v > floor or (v == floor and k == "snapshot")]
-        if not paths:
+        if not present:
             return self.spark.createDataFrame([], self.schema)
-        parts = None
-        for v, k in present:
-            folder = self._folder(v, k)
-            if folder not in paths:
-                continue
-            rank = F.lit(v * 2 + (1 if k == "delta" else 0)).cast("bigint")
-            part = self.spark.read.schema(self.schema).parquet(folder).withColumn("_rank", rank)
-            parts = part if parts is None else parts.unionByName(part)
-        return latest_per_key(parts, self.key, ["_rank"], self.columns + ["_rank"]).select(*self.columns)
+        snapshots = [v for v, k in present if k == "snapshot"]
+        full = T.StructType(list(self.schema.fields) + [T.StructField("version", T.IntegerType()),
+                                                         T.StructField("kind", T.StringType())])
+        rows = self.spark.read.schema(full).parquet(self.path)
+        if snapshots:
+            floor = max(snapshots)
+            rows = rows.where((F.col("version") > F.lit(floor))
+                              | ((F.col("version") == F.lit(floor)) & (F.col("kind") == F.lit("snapshot"))))
+        rank = F.col("version").cast("bigint") * 2 + F.when(F.col("kind") == F.lit("delta"), 1).otherwise(0)
+        ranked = rows.withColumn("_rank", rank)
+        return latest_per_key(ranked, self.key, ["_rank"], self.columns + ["_rank"]).select(*self.columns)
 
     def compact(self) -> DataFrame:
         """Rewrite the table as one snapshot at the newest version, then drop what it supersedes.
