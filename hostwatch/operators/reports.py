@@ -106,3 +106,35 @@ def distinct_clients_per_path(access: DataFrame) -> DataFrame:
     per_client = staged.groupBy("access_path", "hour", "host").agg(F.count(F.lit(1)).alias("_n"))
     return per_client.groupBy("access_path", "hour").agg(
         F.sum("_n").alias("requests"), F.count("host").alias("clients"))
+
+
+def host_hourly_summary(typed: DataFrame) -> DataFrame:
+    """Per host and UTC hour: samples, mean and peak CPU busy share, mean disk write and read, peak memory used."""
+    rows = typed.where(F.col("event_time").isNotNull())
+    staged = rows.select("hostname", utc_hour(F.col("event_time")).alias("hour"), "cpu_usage_total",
+                         "dsk_total_writ", "dsk_total_read", "mem_usage_used")
+    return staged.groupBy("hostname", "hour").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.avg("cpu_usage_total").alias("avg_cpu_usage_total"),
+        F.max("cpu_usage_total").alias("max_cpu_usage_total"),
+        F.avg("dsk_total_writ").alias("avg_dsk_total_writ"),
+        F.avg("dsk_total_read").alias("avg_dsk_total_read"),
+        F.max("mem_usage_used").alias("max_mem_usage_used"),
+    )
+
+
+STATUS_CLASSES = ["2xx", "3xx", "4xx", "5xx"]
+
+
+def client_status_mix(access: DataFrame) -> DataFrame:
+    """Per client host and UTC hour: requests, and how many fell in each status class.
+
+    Codes outside 200-599 or missing count only in ``requests``.
+    """
+    rows = access.where(F.col("ts").isNotNull())
+    staged = rows.select("host", utc_hour(F.col("ts")).alias("hour"), "access_code")
+    klass = F.floor(F.col("access_code") / 100)
+    return staged.groupBy("host", "hour").agg(
+        F.count(F.lit(1)).alias("requests"),
+        *[F.count_if(klass == F.lit(int(c[0]))).alias(f"status_{c}") for c in STATUS_CLASSES],
+    )

@@ -63,3 +63,13 @@ def disk_alert_messages(spark: SparkSession, tables_dir: str, out: str | None =
     publish_batch(as_messages(A.stringify(alerts.select(*schemas.ALERT_FIELDS))), topic)
     value = spark.read.schema(schemas.MESSAGE_SCHEMA).parquet(topic).select(F.col("value").cast("string").alias("value"))
     return value.select(json_field_text(F.col("value"), "key").alias("key"), "value")
+
+
+def host_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and hour: sample count, CPU busy mean and peak, disk means, memory peak."""
+    return R.host_hourly_summary(_typed(spark, tables_dir))
+
+
+def client_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client address and hour: requests by status class, to spot scanners and failing clients."""
+    return R.client_status_mix(_access(spark, tables_dir))

@@ -133,3 +133,30 @@ def test_late_arrival_report(spark, data_dir):
     for h, (m, late, mx) in acc.items():
         assert got[h][:2] == [m, late] and abs(got[h][2] - mx) < 1e-6
     assert json is not None
+
+
+def test_client_status_mix(spark, data_dir):
+    d = _odd(data_dir)
+    exp = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for a in _access_rows(spark, d):
+        if a["ts"] is None:
+            continue
+        acc = exp[(a["host"], a["ts"].replace(minute=0, second=0))]
+        acc[0] += 1
+        if a["code"] is not None and 200 <= a["code"] < 600:
+            acc[a["code"] // 100 - 1] += 1
+    got = {(r.host, r.hour): [r.requests, r.status_2xx, r.status_3xx, r.status_4xx, r.status_5xx]
+           for r in reports.client_status_mix(spark, d).collect()}
+    assert got == dict(exp)
+
+
+def test_host_hourly_summary_counts(spark, data_dir):
+    d = _odd(data_dir)
+    exp = Counter()
+    for r in spark.read.parquet(f"{d}/metric_msgs.parquet").collect():
+        flat = brute.metrics_flat(r.value)
+        t = brute.strict_time(flat["time"])
+        if t is not None:
+            exp[(flat["hostname"], t.replace(minute=0, second=0))] += 1
+    got = {(r.hostname, r.hour): r.samples for r in reports.host_hourly_summary(spark, d).collect()}
+    assert got == dict(exp)
