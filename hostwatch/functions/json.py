@@ -18,6 +18,8 @@ _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # Every string token, optionally followed by ``: <number>`` ending the member.
 _MEMBER = "(" + _STRING + r")(?:(\s*:\s*)(" + _NUMBER + r")(?=\s*[,}]))?"
+# A closing quote, a colon and the start of a number: a member may hold a bare number.
+_BARE_HINT = r'":\s*-?[0-9]'
 # Marker around numbers; a raw control character never occurs in valid JSON.
 _MARK = "\u0001"
 
@@ -31,7 +33,10 @@ def quote_bare_numbers(text: Column) -> Column:
     """
     marked = F.regexp_replace(text, F.lit(_MEMBER), F.lit("$1$2" + _MARK + "$3" + _MARK))
     unmarked = F.replace(marked, F.lit(_MARK + _MARK), F.lit(""))
-    return F.replace(unmarked, F.lit(_MARK), F.lit('"'))
+    quoted = F.replace(unmarked, F.lit(_MARK), F.lit('"'))
+    # Payloads whose members are all quoted skip the rewrite: a quick search
+    # for a key followed by a number decides.
+    return F.when(F.regexp_like(text, F.lit(_BARE_HINT)), quoted).otherwise(text)
 
 
 def is_json_object(text: Column) -> Column:
