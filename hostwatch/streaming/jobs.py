@@ -273,23 +273,27 @@ def disk_alerts_chained_archive(spark: SparkSession, tables_dir: str, run: str |
     return read_archive(spark, f"{run}/archive", schemas.ALERT_ARCHIVE_SCHEMA, fmt="json")
 
 
-def arrival_segments(spark: SparkSession, messages: DataFrame, segments: int):
-    """Split a message table into ``segments`` consecutive broker-time ranges, oldest first."""
+def arrival_segments(spark: SparkSession, messages: DataFrame, segments: int, staging: str) -> list[DataFrame]:
+    """Split a message table into ``segments`` consecutive broker-time ranges, oldest first.
+
+    The table is read once and staged partitioned by segment, so each
+    segment is later read from its own folder instead of rescanning the
+    whole table per segment.
+    """
     bounds = messages.agg(F.min("broker_ts").alias("lo"), F.max("broker_ts").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
+    if lo is None or segments <= 1 or lo == hi:
         return [messages]
-    step = (hi - lo) / segments
-    cuts = [lo + step * i for i in range(1, segments)]
-    out = []
-    prev = None
-    for cut in cuts + [None]:
-        cond = F.lit(True) if prev is None else (F.col("broker_ts") >= F.lit(prev))
-        if cut is not None:
-            cond = cond & (F.col("broker_ts") < F.lit(cut))
-        out.append(messages.where(cond))
-        prev = cut
-    return out
+    lo_us = F.lit(int(lo.timestamp() * 1_000_000))
+    span = max(1, int((hi - lo).total_seconds() * 1_000_000))
+    position = (F.unix_micros(F.col("broker_ts")) - lo_us) * F.lit(segments) / F.lit(span)
+    segment = F.least(F.floor(position), F.lit(segments - 1)).cast("int")
+    messages.withColumn("segment", segment).write.mode("overwrite").partitionBy("segment").parquet(staging)
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    staged_schema = StructType(list(schemas.MESSAGE_SCHEMA.fields) + [StructField("segment", IntegerType())])
+    staged = spark.read.schema(staged_schema).parquet(staging)
+    return [staged.where(F.col("segment") == F.lit(k)).drop("segment") for k in range(segments)]
 
 
 def replay(spark: SparkSession, messages: DataFrame, spool: str, start, segments: int):
@@ -298,7 +302,7 @@ def replay(spark: SparkSession, messages: DataFrame, spool: str, start, segments
     ``start(stream)`` starts the query on the spool stream; each segment is
     appended to the spool and processed before the next one arrives.
     """
-    parts = arrival_segments(spark, messages, segments)
+    parts = arrival_segments(spark, messages, segments, f"{spool}-staging")
     parts[0].write.mode("append").parquet(spool)
     query = start(spark.readStream.schema(schemas.MESSAGE_SCHEMA).parquet(spool))
     query.processAllAvailable()
@@ -324,7 +328,7 @@ def keyed_table_compaction(spark: SparkSession, tables_dir: str, segments: int =
     return table.compact()
 
 
-def late_metric_drops(spark: SparkSession, tables_dir: str, segments: int = 12, run: str | None = None) -> DataFrame:
+def late_metric_drops(spark: SparkSession, tables_dir: str, segments: int = 8, run: str | None = None) -> DataFrame:
     """Rows the streaming alert job drops as too late for every window, per micro-batch.
 
     The topic table is replayed in arrival-ordered segments; each
