@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from hostwatch import config, schemas
 from hostwatch.operators import access_log as AL
@@ -22,13 +23,14 @@ from hostwatch.operators import collector as C
 from hostwatch.operators import decode as D
 from hostwatch.operators import sensor as SN
 from hostwatch.operators.upsert import latest_per_key
+from hostwatch.plans.ingest import INGEST_OUTPUT
 from hostwatch.plans.tables import (ALERT_TABLE_COLUMNS, BURST_ORDER, BURST_TABLE_COLUMNS, METRICS_TABLE_SCHEMA,
                                     alert_rows_typed, burst_rows_typed, metric_table_updates)
 from hostwatch.session import run_folder
 from hostwatch.sinks.archive import read_archive, stream_archive
 from hostwatch.sinks.console import show_batch, stream_console
 from hostwatch.sinks.keyed import KeyedTable, string_schema
-from hostwatch.sinks.topic import as_messages, publish_batch, stream_publish
+from hostwatch.sinks.topic import as_messages, stream_publish
 from hostwatch.sources.tables import read_table, stream_table
 from hostwatch.streaming.service import await_all
 
@@ -202,8 +204,6 @@ def stream_sensor_ingest(spark: SparkSession, tables_dir: str, run: str | None =
 
 def stream_access_log_ingest(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Tail web access log lines, parse, stamp and publish them; quarantine lines that do not match."""
-    from hostwatch.plans.ingest import INGEST_OUTPUT
-
     run = run or run_folder(spark, "stream-access-ingest")
     lines = stream_table(spark, tables_dir, "access_lines", schemas.LINE_SCHEMA)
     parsed = AL.parse_access_log(lines)
@@ -253,8 +253,6 @@ def disk_alert_fanout(spark: SparkSession, tables_dir: str, run: str | None = No
             batch.unpersist()
 
     await_all([_foreach(alerts, fan_out, f"{run}/checkpoints/fanout", "update")])
-    from pyspark.sql.types import LongType, StructType
-
     schema = StructType(list(alerts.schema.fields)).add("batch_id", LongType())
     revisions = spark.read.schema(schema).parquet(f"{run}/revisions")
     return revisions.select(*FANOUT_COLUMNS)
@@ -289,8 +287,6 @@ def arrival_segments(spark: SparkSession, messages: DataFrame, segments: int, st
     position = (F.unix_micros(F.col("broker_ts")) - lo_us) * F.lit(segments) / F.lit(span)
     segment = F.least(F.floor(position), F.lit(segments - 1)).cast("int")
     messages.withColumn("segment", segment).write.mode("overwrite").partitionBy("segment").parquet(staging)
-    from pyspark.sql.types import IntegerType, StructField, StructType
-
     staged_schema = StructType(list(schemas.MESSAGE_SCHEMA.fields) + [StructField("segment", IntegerType())])
     staged = spark.read.schema(staged_schema).parquet(staging)
     return [staged.where(F.col("segment") == F.lit(k)).drop("segment") for k in range(segments)]

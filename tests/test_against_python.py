@@ -1,7 +1,6 @@
 """Whole jobs on the odd tables against straightforward Python versions."""
 
 import datetime
-import json
 from collections import Counter, defaultdict
 
 from hostwatch import schemas
@@ -132,7 +131,6 @@ def test_late_arrival_report(spark, data_dir):
     assert got.keys() == acc.keys()
     for h, (m, late, mx) in acc.items():
         assert got[h][:2] == [m, late] and abs(got[h][2] - mx) < 1e-6
-    assert json is not None
 
 
 def test_client_status_mix(spark, data_dir):

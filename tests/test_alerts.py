@@ -5,7 +5,6 @@ import json
 from collections import defaultdict
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from hostwatch.operators import alerts as A
 from hostwatch.operators import decode as D
@@ -105,4 +104,3 @@ def test_disk_alerts_match_plain_python(spark, data_dir):
 def test_stringify_renders_utc_text(spark):
     df = spark.createDataFrame([(datetime.datetime(2024, 1, 31, 23, 59), 12000000.0, 3)], "w timestamp, d double, n bigint")
     assert tuple(A.stringify(df).first()) == ("2024-01-31 23:59:00", "1.2E7", "3")
-    assert F is not None

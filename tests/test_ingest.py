@@ -4,7 +4,6 @@ import datetime
 import json
 import re
 
-from pyspark.sql import functions as F
 
 from hostwatch.operators import access_log as AL
 from hostwatch.operators import collector as C
@@ -117,4 +116,3 @@ def test_routing_dispatch_and_stamp(spark):
     published = C.metrics_stamp_publish(_records(spark, rows)).collect()
     assert sorted(((r.tag, r.hostname or "", r.at_timestamp or "") for r in published)) == [
         ("sensor.resource.full", "", ""), ("sensor.resource.full", "h", "2026/04/01 00:00:01")]
-    assert F is not None

@@ -4,7 +4,6 @@ import datetime
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from hostwatch import schemas
 from hostwatch.operators import decode as D
@@ -106,4 +105,3 @@ def test_one_batch_stream_equals_batch(spark, data_dir):
     streamed = sorted(tuple(r) for r in jobs.stream_disk_write_alerts(spark, sf).collect())
     batch = sorted(tuple(r) for r in tables.disk_alert_table(spark, sf).collect())
     assert streamed == batch and len(batch) > 0
-    assert F is not None

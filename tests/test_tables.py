@@ -1,6 +1,5 @@
 """Keyed-table upserts: latest arrival wins, replays are harmless, compaction changes nothing."""
 
-from pyspark.sql import functions as F
 
 from hostwatch.operators.upsert import latest_per_key, merge_latest
 from hostwatch.sinks.keyed import KeyedTable, string_schema
@@ -36,4 +35,3 @@ def test_keyed_table_replay_and_compaction(spark, tmp_folder):
     assert [k for _, k in table.versions()] == ["snapshot"]
     table.upsert(_updates(spark, [("z", "z1", 5, 0)]), 2, order_by=["t", "p"])
     assert dict(tuple(r) for r in table.current().collect())["z"] == "z1"
-    assert F is not None
