@@ -32,6 +32,7 @@ from hostwatch.sinks.console import show_batch, stream_console
 from hostwatch.sinks.keyed import KeyedTable, string_schema
 from hostwatch.sinks.topic import as_messages, stream_publish
 from hostwatch.sources.tables import read_table, stream_table
+from hostwatch.streaming.fanout import fan_out
 from hostwatch.streaming.service import await_all
 
 ONCE = {"availableNow": True}
@@ -241,18 +242,14 @@ def disk_alert_fanout(spark: SparkSession, tables_dir: str, run: str | None = No
     run = run or run_folder(spark, "disk-alert-fanout")
     alerts = streaming_disk_alerts(metric_stream(spark, tables_dir))
     table = KeyedTable(spark, f"{run}/table", string_schema(ALERT_TABLE_COLUMNS)).initialize()
-
-    def fan_out(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            table.upsert(A.stringify(batch.select(*ALERT_TABLE_COLUMNS)), batch_id)
-            alert_messages(batch).write.mode("overwrite").parquet(f"{run}/topic/{config.ALERT_TOPIC}/batch_id={batch_id}")
-            batch.write.mode("overwrite").parquet(f"{run}/revisions/batch_id={batch_id}")
-            show_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    await_all([_foreach(alerts, fan_out, f"{run}/checkpoints/fanout", "update")])
+    sinks = [
+        lambda batch, batch_id: table.upsert(A.stringify(batch.select(*ALERT_TABLE_COLUMNS)), batch_id),
+        lambda batch, batch_id: alert_messages(batch).write.mode("overwrite").parquet(
+            f"{run}/topic/{config.ALERT_TOPIC}/batch_id={batch_id}"),
+        lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{run}/revisions/batch_id={batch_id}"),
+        lambda batch, batch_id: show_batch(batch, batch_id),
+    ]
+    await_all([fan_out(alerts, sinks, f"{run}/checkpoints/fanout", "update", trigger=ONCE)])
     schema = StructType(list(alerts.schema.fields)).add("batch_id", LongType())
     revisions = spark.read.schema(schema).parquet(f"{run}/revisions")
     return revisions.select(*FANOUT_COLUMNS)
