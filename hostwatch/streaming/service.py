@@ -29,7 +29,11 @@ def await_all(queries, poll_seconds: float = 0.5, timeout: float | None = None)
                 for q in pending:
                     q.stop()
                 return
-            pending[0].awaitTermination(poll_seconds)
+            try:
+                pending[0].awaitTermination(poll_seconds)
+            except Exception:
+                # A failed query raises here; the loop above stops the rest and re-raises.
+                continue
 
 
 def start_service(spark: SparkSession, tables_dir: str, run: str, trigger: dict | None = None):
