@@ -1,6 +1,5 @@
 """Session settings for the jobs and the shared work folder they write under."""
 
-import os
 import tempfile
 import uuid
 
@@ -58,12 +57,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/hostwatch/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """Filesystem path for ``file:`` or scheme-less locations, else None."""
-    if path.startswith("file:"):
-        return path[5:] if not path.startswith("file://") else path[7:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
