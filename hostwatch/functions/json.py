@@ -19,9 +19,15 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # Every string token, optionally followed by ``: <number>`` ending the member.
 _MEMBER = "(" + _STRING + r")(?:(\s*:\s*)(" + _NUMBER + r")(?=\s*[,}]))?"
 # A closing quote, a colon and the start of a number: a member may hold a bare number.
-_BARE_HINT = r'":\s*-?[0-9]'
+_BARE_HINT = r'"\s*:\s*-?[0-9]'
 # Marker around numbers; a raw control character never occurs in valid JSON.
 _MARK = "\u0001"
+# Any string or number token, and how a number looks once it is kept as marked text.
+_TOKEN = "(" + _STRING + ")|(" + _NUMBER + ")"
+_OPEN, _CLOSE, _KEPT = "\u0001", "\u0002", "\ue000"
+# Member of an object put behind a payload: it is only read if the payload ends where its text does.
+_END = "$end$"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def quote_bare_numbers(text: Column) -> Column:
@@ -39,26 +45,37 @@ def quote_bare_numbers(text: Column) -> Column:
     return F.when(F.regexp_like(text, F.lit(_BARE_HINT)), quoted).otherwise(text)
 
 
+def _whole_object(text: Column, schema) -> Column:
+    """``text`` parsed as one JSON object and nothing else, or NULL."""
+    fields = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    both = T.ArrayType(T.StructType([*fields.fields, T.StructField(_END, T.StringType())]))
+    rows = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')), both, _STRICT)
+    # The parse stands once in the expression, so it runs once per row.
+    alone = F.filter(F.array(rows), lambda r: (F.size(r) == 2) & (F.get(r, F.lit(1)).getField(_END) == "1"))
+    return F.get(F.get(alone, F.lit(0)), F.lit(0))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one syntactically valid JSON object.
+    """True when ``text`` is one syntactically valid JSON object and nothing else.
 
     NULL, empty, truncated, array, scalar and byte-order-mark-prefixed
-    payloads are all false.
+    payloads are all false, and so are two objects in a row, single quotes
+    and ``NaN``.
     """
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return _whole_object(text, "`-` string").isNotNull()
 
 
 def decode_json(text: Column, schema, exact_numbers: bool = True) -> Column:
     """Parse ``text`` with ``schema`` (string leaves).
 
-    NULL, empty, truncated, array, scalar and byte-order-mark-prefixed
-    payloads give NULL in every field, never an error. A declared group
+    Payloads that ``is_json_object`` refuses give NULL in every field, never
+    an error. A declared group
     that holds a non-object value is NULL while its siblings are kept. With
     ``exact_numbers`` a bare number keeps its own text; without it the
     number is rendered through a double (``0.000`` reads ``0.0``), which is
     cheaper and harmless when the leaf is cast to a number anyway.
     """
-    return F.from_json(quote_bare_numbers(text) if exact_numbers else text, schema)
+    return _whole_object(quote_bare_numbers(text) if exact_numbers else text, schema)
 
 
 def parse_once(parsed: Column) -> Column:
@@ -84,21 +101,31 @@ def json_field_text(record: Column, field: str) -> Column:
     return decode_json(record, schema).getField(field)
 
 
+def _numbers_as_text(record: Column) -> Column:
+    """Every bare number as a marked string, so that it survives a parse unchanged."""
+    marked = F.regexp_replace(record, F.lit(_TOKEN), F.lit(f"$1{_OPEN}$2{_CLOSE}"))
+    numbers = F.replace(marked, F.lit(_OPEN + _CLOSE), F.lit(""))
+    return F.replace(F.replace(numbers, F.lit(_OPEN), F.lit('"' + _KEPT)), F.lit(_CLOSE), F.lit('"'))
+
+
 def set_json_field(record: Column, field: str, value: Column) -> Column:
     """Set (add or replace) top-level ``field`` of a JSON object record to ``value``.
 
     When the record lacks the field, the new member is inserted in front of
-    the raw text, so every other member keeps its exact text. When the field
-    is present, the object is re-serialised without it first (members keep
-    their JSON values; number text may be normalised). NULL ``value`` leaves
-    the record unchanged; records that are not JSON objects give NULL.
+    the raw text. When the field is present, the object is re-serialised
+    without it first; numbers keep their own text. NULL ``value`` leaves the
+    record unchanged; records that are not JSON objects give NULL.
     """
-    members = F.from_json(record, "map<string,variant>")
-    has_field = F.map_contains_key(members, F.lit(field))
-    base = F.when(has_field, F.to_json(F.map_filter(members, lambda k, v: k != F.lit(field)))).otherwise(record)
-    member_obj = F.to_json(F.struct(value.alias(field)))
-    member = member_obj.substr(F.lit(2), F.length(member_obj) - 2)
-    is_empty = F.regexp_like(base, F.lit(r"^\s*\{\s*\}\s*$"))
-    rest = F.regexp_replace(base, F.lit(r"^\s*\{"), F.lit(""))
-    stamped = F.concat(F.lit("{"), member, F.when(is_empty, F.lit("")).otherwise(F.lit(",")), rest)
-    return F.when(~is_json_object(record), F.lit(None).cast("string")).when(value.isNull(), record).otherwise(stamped)
+    added = F.to_json(F.struct(value.alias(field)))
+    member = added.substr(F.lit(2), F.length(added) - 2)
+
+    def stamped(members: Column) -> Column:
+        others = F.to_json(F.map_filter(members, lambda k, v: k != F.lit(field)))
+        bare = F.regexp_replace(others, F.lit(f'"{_KEPT}({_NUMBER})"'), F.lit("$1"))
+        base = F.when(F.map_contains_key(members, F.lit(field)), bare).otherwise(record)
+        rest = F.regexp_replace(base, F.lit(r"^\s*\{\s*"), F.lit(""))
+        return F.concat(F.lit("{"), member, F.when(F.startswith(rest, F.lit("}")), F.lit("")).otherwise(F.lit(",")), rest)
+
+    parsed = F.from_json(_numbers_as_text(record), "map<string,variant>")
+    whole = F.get(F.transform(F.array(parsed), stamped), F.lit(0))
+    return F.when(~is_json_object(record), F.lit(None).cast("string")).when(value.isNull(), record).otherwise(whole)

@@ -17,11 +17,11 @@ from hostwatch.functions.time import format_utc, parse_zoned
 
 _QUOTED = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 # Groups: host, ident, user, time, request, code, size, referer, agent.
-LINE_PATTERN = r"^(\S+) (\S+) (\S+) \[([^\]]+)\] " + _QUOTED + r" (\S+) (\S+)(?: " + _QUOTED + " " + _QUOTED + ")?$"
+LINE_PATTERN = r"^(\S+) (\S+) (\S+) \[([^\]]+)\] " + _QUOTED + r" (\S+) (\S+)(?: " + _QUOTED + " " + _QUOTED + r")?\z"
 # Request: method, optionally path, optionally protocol.
-REQUEST_PATTERN = r"^(\S+)(?: (\S+)(?: (\S+))?)?$"
-_SEP = "\u0001"
-_HIT = "\u0002"
+REQUEST_PATTERN = r"^(\S+)(?: (\S+)(?: (\S+))?)?\z"
+# A line can't hold a line feed, so one marks each group of a match.
+_SEP = "\n"
 _GROUPS = ["host", "ident", "user", "time", "request", "code", "size", "referer", "agent"]
 
 PARSED_COLUMNS = ["host", "user", "method", "path", "code", "size", "referer", "agent", "time", "event_time"]
@@ -32,7 +32,7 @@ def _absent_to_null(c):
 
 
 def _digits(c, dtype):
-    return F.when(F.regexp_like(c, F.lit(r"^[0-9]+$")), c.try_cast(dtype))
+    return F.when(F.regexp_like(c, F.lit(r"^[0-9]+\z")), c.try_cast(dtype))
 
 
 def parse_access_log(df: DataFrame, line_col: str = "line", keep=("file_path", "line_no"),
@@ -43,13 +43,13 @@ def parse_access_log(df: DataFrame, line_col: str = "line", keep=("file_path", "
     unless digits; ``event_time`` is the bracketed time read with its own
     zone offset, NULL when it does not read.
     """
-    replacement = _HIT + _SEP.join(f"${i + 1}" for i in range(len(_GROUPS)))
+    replacement = "".join(f"{_SEP}${i + 1}" for i in range(len(_GROUPS)))
     rewritten = F.regexp_replace(F.col(line_col), F.lit(LINE_PATTERN), F.lit(replacement))
     staged = df.select(*keep, F.col(line_col), parse_once(rewritten).alias("_r"))
-    hit = F.startswith(F.col("_r"), F.lit(_HIT)) & (F.size(F.split(F.col("_r"), _SEP, -1)) == F.lit(len(_GROUPS)))
-    parts = F.split(F.substring(F.col("_r"), 2, 1 << 30), _SEP, -1)
+    parts = F.split(F.col("_r"), _SEP, -1)
+    hit = F.size(parts) == F.lit(len(_GROUPS) + 1)
     groups = staged.select(*keep, F.col(line_col), F.coalesce(hit, F.lit(False)).alias("matched"),
-                           *[F.when(hit, parts.getItem(i)).alias("_" + g) for i, g in enumerate(_GROUPS)])
+                           *[F.when(hit, parts.getItem(i + 1)).alias("_" + g) for i, g in enumerate(_GROUPS)])
     request = F.col("_request")
     request_ok = F.regexp_like(request, F.lit(REQUEST_PATTERN)) | (request == F.lit(""))
     matched = F.col("matched") & F.coalesce(request_ok, F.lit(False))

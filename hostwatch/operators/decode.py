@@ -49,7 +49,7 @@ def metrics_typed(df: DataFrame, keep=("msg_partition", "msg_offset"), float_typ
     adds usr, sys, wai, hiq and siq in ``float_type``; one NULL part makes it
     NULL. Idle time is excluded.
     """
-    decoded = _decoded(df, keep, schemas.metrics_schema(schemas.METRIC_TYPED_COLUMNS), exact_numbers=False)
+    decoded = _decoded(df, keep, schemas.metrics_schema(schemas.METRIC_TYPED_COLUMNS))
     flat = decoded.select(*keep, *_metric_columns(F.col(_PARSED), schemas.METRIC_TYPED_COLUMNS))
     return typed_from_flat(flat, keep=keep, float_type=float_type, time_format=time_format)
 

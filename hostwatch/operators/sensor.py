@@ -51,7 +51,7 @@ def sensor_ingest(parsed: DataFrame, keep=("file_path", "line_no")) -> DataFrame
     ``value`` is the record as received, every field kept.
     """
     good = parsed.where(F.col("valid") & F.col("event_time").isNotNull())
-    kept = exclude_matching(good, "main", "^$")
+    kept = exclude_matching(good, "main", r"^\z")
     return kept.select(*keep, "event_time", "main", F.col("line").alias("value"))
 
 

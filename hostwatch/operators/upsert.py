@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order_by, columns=None) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order_by, columns=None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_by`` tuple.
 
     ``order_by`` lists columns compared left to right (NULL lowest). Rows
@@ -19,11 +19,12 @@ def latest_per_key(df: DataFrame, key: str, order_by, columns=None) -> DataFrame
     all columns, key first).
     """
     columns = list(columns or [c for c in df.columns])
-    payload = [c for c in columns if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    payload = [c for c in columns if c not in keys]
     order = F.struct(*[F.col(c) for c in order_by])
     best = F.max_by(F.struct(*[F.col(c) for c in payload]), order).alias("_best")
-    agg = df.groupBy(key).agg(best)
-    return agg.select(key, *[F.col("_best").getField(c).alias(c) for c in payload]).select(*columns)
+    agg = df.groupBy(*keys).agg(best)
+    return agg.select(*keys, *[F.col("_best").getField(c).alias(c) for c in payload]).select(*columns)
 
 
 def merge_latest(current: DataFrame, updates: DataFrame, key: str, order_by, columns) -> DataFrame:

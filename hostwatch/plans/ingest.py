@@ -51,7 +51,7 @@ def access_log_ingest(spark: SparkSession, tables_dir: str, out: str | None = No
     The parse runs once: its result is written and both outputs read it.
     """
     out = out or run_folder(spark, "access-log-ingest")
-    parsed = materialize(spark, _parsed_access(spark, tables_dir), f"{out}/parsed")
+    parsed = materialize(spark, _parsed_access(spark, tables_dir), run_folder(spark, "parsed"))
     write_quarantine(AL.access_log_rejects(parsed), f"{out}/quarantine")
     stamped = AL.stamp_access(parsed)
     publish_batch(AL.access_messages(stamped), f"{out}/topic/{config.ACCESS_TOPIC}")
@@ -66,12 +66,12 @@ def raw_log_not_found_bursts(spark: SparkSession, tables_dir: str, status: int =
     keyed burst table and returned as found.
     """
     out = out or run_folder(spark, "raw-log-bursts")
-    parsed = materialize(spark, _parsed_access(spark, tables_dir), f"{out}/parsed")
+    parsed = materialize(spark, _parsed_access(spark, tables_dir), run_folder(spark, "parsed"))
     write_quarantine(AL.access_log_rejects(parsed), f"{out}/quarantine")
     good = parsed.where(F.col("matched") & F.col("event_time").isNotNull())
     access = good.select(F.col("event_time").alias("ts"), "host", F.col("code").alias("access_code"),
                          F.col("path").alias("access_path"), F.col("agent").alias("access_agent"))
-    bursts = materialize(spark, A.status_bursts(access, status, threshold), f"{out}/bursts")
+    bursts = materialize(spark, A.status_bursts(access, status, threshold), run_folder(spark, "bursts"))
     upsert_bursts(spark, bursts, f"{out}/table")
     return bursts
 
@@ -94,7 +94,7 @@ def sensor_keep_matching(spark: SparkSession, tables_dir: str, field: str = "mai
 def sensor_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Publish sensor records with a readable date and non-empty main; quarantine bad lines."""
     out = out or run_folder(spark, "sensor-ingest")
-    parsed = materialize(spark, _parsed_sensor(spark, tables_dir), f"{out}/parsed")
+    parsed = materialize(spark, _parsed_sensor(spark, tables_dir), run_folder(spark, "parsed"))
     write_quarantine(SN.sensor_line_rejects(parsed), f"{out}/quarantine")
     kept = SN.sensor_ingest(parsed)
     publish_batch(kept.select("value"), f"{out}/topic/{config.SENSOR_TOPIC}")
@@ -123,16 +123,23 @@ def tag_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collector_dispatch(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Route collector records end to end and deliver them: topics, files and console."""
+    """Route collector records end to end and deliver them: topics, files and console.
+
+    Topic messages carry the event time where their consumers read it;
+    records that aren't JSON objects aren't published. Records for the
+    console are kept in full in a folder, with the first shown.
+    """
     out = out or run_folder(spark, "collector-dispatch")
-    routed = materialize(spark, C.dispatch(_collector(spark, tables_dir)), f"{out}/routed")
-    topics = routed.where(F.col("destination").startswith("topic:"))
+    routed = materialize(spark, C.dispatch(_collector(spark, tables_dir)), run_folder(spark, "routed"))
+    topics = routed.where(F.col("destination").startswith("topic:") & is_json_object(F.col("record")))
     messages = topics.select(F.substring(F.col("destination"), 7, 1 << 16).alias("topic"),
-                             F.current_timestamp().alias("broker_ts"), F.col("record").cast("binary").alias("value"))
+                             F.current_timestamp().alias("broker_ts"), C.stamped_record().cast("binary").alias("value"))
     messages.write.mode("append").partitionBy("topic").parquet(f"{out}/topic")
     files = routed.where(F.col("destination") == F.lit("file")).select("final_tag", "event_time", "record")
     files.write.mode("append").option("timestampFormat", _TS_FORMAT).json(f"{out}/file")
-    show_batch(routed.where(F.col("destination") == F.lit("stdout")))
+    console = routed.where(F.col("destination") == F.lit("stdout"))
+    console.select("final_tag", "event_time", "record").write.mode("append").option("timestampFormat", _TS_FORMAT).json(f"{out}/stdout")
+    show_batch(console)
     return routed
 
 
@@ -156,7 +163,7 @@ def record_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metrics_stamp_publish(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stamp and retag collected metric samples and publish them to the metrics topic."""
     out = out or run_folder(spark, "metrics-stamp")
-    published = materialize(spark, C.metrics_stamp_publish(_collector(spark, tables_dir)), f"{out}/published")
+    published = materialize(spark, C.metrics_stamp_publish(_collector(spark, tables_dir)), run_folder(spark, "published"))
     publish_batch(published.select("value"), f"{out}/topic/{config.METRICS_TOPIC}")
     return published
 

@@ -83,15 +83,16 @@ def disk_alert_table(spark: SparkSession, tables_dir: str, table: str | None = N
     return alert_rows_typed(keyed.current())
 
 
+WIDE_KEY = ["host", "window_start", "access_path", "access_agent"]
 BURST_ORDER = ["count", "access_path", "access_agent"]
 
 
-def upsert_bursts(spark: SparkSession, bursts: DataFrame, path: str, batch_id: int = 0) -> KeyedTable:
+def upsert_bursts(spark: SparkSession, bursts: DataFrame, path: str, batch_id: int = 0, key: str | list[str] = "key") -> KeyedTable:
     """Upsert bursts into the keyed burst table; per key the highest count, then path, then agent wins."""
-    keyed = KeyedTable(spark, path, string_schema(BURST_TABLE_COLUMNS))
+    keyed = KeyedTable(spark, path, string_schema(BURST_TABLE_COLUMNS), key)
     if not keyed.versions():
         keyed.initialize()
-    winners = latest_per_key(bursts, "key", BURST_ORDER, BURST_TABLE_COLUMNS)
+    winners = latest_per_key(bursts, key, BURST_ORDER, BURST_TABLE_COLUMNS)
     keyed.upsert(A.stringify(winners), batch_id)
     return keyed
 
@@ -109,8 +110,8 @@ def not_found_bursts_wide_key(spark: SparkSession, tables_dir: str, table: str |
     """The burst table keyed by host, window start, path and agent, so bursts never collide."""
     path = table or f"{run_folder(spark, 'burst-table-wide')}/table"
     access = D.access_flatten(read_table(spark, tables_dir, "access_msgs"), keep=())
-    bursts = A.status_bursts(access, key_cols=("host", "window_start", "access_path", "access_agent"))
-    return burst_rows_typed(upsert_bursts(spark, bursts, path).current())
+    bursts = A.status_bursts(access, key_cols=WIDE_KEY)
+    return burst_rows_typed(upsert_bursts(spark, bursts, path, key=WIDE_KEY).current())
 
 
 ALERT_LATEST_COLUMNS = ["key"] + schemas.ALERT_VALUE_FIELDS

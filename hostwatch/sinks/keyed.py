@@ -29,7 +29,7 @@ _WRITTEN: set[str] = set()
 class KeyedTable:
     """Upsert-by-key table stored as versioned Parquet folders under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "key"):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str | list[str] = "key"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema

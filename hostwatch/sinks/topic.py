@@ -8,6 +8,7 @@ topic source yields, so a downstream job reads it like a topic.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostwatch.sinks import fs
 
 
 def as_messages(df: DataFrame, columns=None) -> DataFrame:
@@ -32,17 +33,22 @@ def stream_publish(df: DataFrame, checkpoint: str, target: str | None = None, to
     """Start a streaming publish of ``value`` to Kafka, or to spool folder ``target``.
 
     The spool is written per micro-batch under ``batch_id=N`` with
-    overwrite, so a replayed batch republishes the same files and update
-    mode (which file sinks reject) works too.
+    overwrite, so update mode (which file sinks reject) works too. A batch
+    that is replayed once complete publishes nothing again.
     """
     if servers:
         writer = (df.select(F.col("value").cast("binary")).writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", servers).option("topic", topic))
     else:
         def write(batch: DataFrame, batch_id: int) -> None:
+            folder = f"{target}/batch_id={batch_id}"
+            if fs.exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+                # New files would look like new messages to the next job; the batch is only consumed, so its state commits.
+                batch.write.format("noop").mode("overwrite").save()
+                return
             spooled = batch.select(F.lit(None).cast("bigint").alias("msg_offset"), F.lit(None).cast("int").alias("msg_partition"),
                                    F.current_timestamp().alias("broker_ts"), F.col("value").cast("binary").alias("value"))
-            spooled.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+            spooled.write.mode("overwrite").parquet(folder)
         writer = df.writeStream.foreachBatch(write)
     writer = writer.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if trigger:

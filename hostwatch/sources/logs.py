@@ -23,7 +23,7 @@ def read_log_files(spark: SparkSession, path: str, stream: bool = False, max_fil
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.text(path, wholetext=True).select(F.input_file_name().alias("file_path"), F.col("value"))
-    body = F.regexp_replace(F.col("value"), F.lit(r"\r?\n$"), F.lit(""))
+    body = F.regexp_replace(F.col("value"), F.lit(r"\r?\n\z"), F.lit(""))
     lines = files.select("file_path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
     return lines.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 

@@ -23,6 +23,7 @@ from hostwatch.operators import collector as C
 from hostwatch.operators import decode as D
 from hostwatch.operators import sensor as SN
 from hostwatch.operators.upsert import latest_per_key
+from hostwatch.operators.windows import window_count_if
 from hostwatch.plans.ingest import INGEST_OUTPUT
 from hostwatch.plans.tables import (ALERT_TABLE_COLUMNS, BURST_ORDER, BURST_TABLE_COLUMNS, METRICS_TABLE_SCHEMA,
                                     alert_rows_typed, burst_rows_typed, metric_table_updates)
@@ -62,11 +63,17 @@ def streaming_bursts(messages: DataFrame, status: int = config.BURST_STATUS, thr
 
 def closed_bursts(messages: DataFrame, status: int = config.BURST_STATUS, threshold: int = config.BURST_THRESHOLD,
                   lateness: str = config.ACCESS_LATENESS) -> DataFrame:
-    """Bursts of closed minutes only: all traffic advances the watermark, the filter follows the count."""
-    access = D.access_flatten(messages, keep=())
-    counts = A.access_window_counts(access, lateness=lateness)
-    hits = counts.where((F.col("access_code") == F.lit(status)) & (F.col("count") > F.lit(threshold)))
-    return A.with_key(hits, "host", "window_start")
+    """Bursts of closed minutes only, with all traffic advancing the watermark.
+
+    A status filter would be moved in front of the watermark, so matching
+    rows are counted instead. The others share one group per minute, which
+    keeps the state small.
+    """
+    names, hit = ["host", "access_path", "access_agent"], F.col("access_code") == F.lit(status)
+    access = D.access_flatten(messages, keep=()).select("ts", hit.alias("hit"), *[F.when(hit, F.col(c)).alias(c) for c in names])
+    counts = window_count_if(access, "ts", names, config.ACCESS_WINDOW, F.col("hit"), lateness)
+    bursts = A.above(counts, "count", threshold).select("host", "window_start", "window_end", F.lit(status).alias("access_code"), *names[1:], "count")
+    return A.with_key(bursts, "host", "window_start")
 
 
 def alert_table_writer(spark: SparkSession, path: str):
@@ -294,16 +301,20 @@ def replay(spark: SparkSession, messages: DataFrame, spool: str, start, segments
 
     ``start(stream)`` starts the query on the spool stream; each segment is
     appended to the spool and processed before the next one arrives.
+    Returns the progress of every micro-batch, read after each segment
+    because a query only remembers its latest ones.
     """
+    progress = {}
     parts = arrival_segments(spark, messages, segments, f"{spool}-staging")
     parts[0].write.mode("append").parquet(spool)
     query = start(spark.readStream.schema(schemas.MESSAGE_SCHEMA).parquet(spool))
-    query.processAllAvailable()
-    for part in parts[1:]:
-        part.write.mode("append").parquet(spool)
+    for part in [None, *parts[1:]]:
+        if part is not None:
+            part.write.mode("append").parquet(spool)
         query.processAllAvailable()
+        progress.update({(p["batchId"], p["timestamp"]): p for p in query.recentProgress})
     query.stop()
-    return query
+    return list(progress.values())
 
 
 def keyed_table_compaction(spark: SparkSession, tables_dir: str, segments: int = 4, run: str | None = None) -> DataFrame:
@@ -338,9 +349,9 @@ def late_metric_drops(spark: SparkSession, tables_dir: str, segments: int = 8, r
         return (alerts.writeStream.outputMode("update").foreachBatch(consume)
                 .option("checkpointLocation", f"{run}/checkpoints/alerts").start())
 
-    query = replay(spark, read_table(spark, tables_dir, "metric_msgs"), f"{run}/spool", start, segments)
+    progress = replay(spark, read_table(spark, tables_dir, "metric_msgs"), f"{run}/spool", start, segments)
     rows = []
-    for p in query.recentProgress:
+    for p in progress:
         dropped = sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in p.get("stateOperators", []))
         rows.append((int(p["batchId"]), int(p["numInputRows"]), dropped, p.get("eventTime", {}).get("watermark")))
     return spark.createDataFrame(rows, "batch_id bigint, input_rows bigint, rows_dropped bigint, watermark string")
