@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,6 +126,66 @@ def _open_buckets(groups: DataFrame, roots: DataFrame, *more: str) -> DataFrame:
     return placed.join(mixed.select("bucket"), "bucket", "left_semi")
 
 
+def _reachable(similarity: float, other: str):
+    """Whether what both documents share with any others still allows ``similarity``."""
+    return ((1 + similarity) * F.least("shared", f"shared_{other}") + 1e-6
+            >= similarity * (F.col("n_shingles") + F.col(f"n_{other}")))
+
+
+def _typical(rows: DataFrame) -> DataFrame:
+    """The document of each bucket that has the largest part in common with others."""
+    top = F.max(F.struct((F.col("shared") / F.col("n_shingles")).alias("share"), "id", "root", "n_shingles", "shared"))
+    return rows.groupBy("bucket").agg(top.alias("top")).select(
+        "bucket", F.col("top.id").alias("typical"), F.col("top.root").alias("root_t"),
+        F.col("top.n_shingles").alias("n_t"), F.col("top.shared").alias("shared_t"))
+
+
+def _differences(words: int):
+    """A row for each shingle that only one of two documents has."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, (x, y) in enumerate(zip(shingle_sets(batch.column(2), words), shingle_sets(batch.column(3), words))):
+                apart = np.setxor1d(x, y, assume_unique=True)
+                n = len(apart)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(batch.column(0)[at], n), pa.repeat(batch.column(1)[at], n),
+                     pa.array(apart.view(np.int64)), pa.repeat(pa.scalar(n, pa.int64()), n)],
+                    ["id", "typical", "shingle", "n_apart"])
+
+    return rows
+
+
+def _pairs_by_difference(rest: DataFrame, bodies: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Candidates between components, from how documents differ from the typical one of their bucket.
+
+    Two documents A and B are similar only if |A ^ B| <= q (|A| + |B|) with
+    q = (1 - s) / (1 + s). Whoever is not linked to the typical document T
+    differs from it by more than q (|A| + |T|). So a similar pair of which
+    at least one misses T has differences from T in common, at least
+    (|A ^ T| + |B ^ T| - q (|A| + |B|)) / 2 of them. Ordered by how rare they
+    are, the first few differences of both then meet; no similar pair is lost.
+    """
+    kind, q = rest.schema["id"].dataType, (1 - similarity) / (1 + similarity)
+    known = _stored(rest.join(_typical(rest), "bucket").where("id <> typical").select(
+        "id", "typical", "root", "n_shingles", "shared", "n_t", (F.col("root") == F.col("root_t")).alias("linked")).distinct(), "typical")
+    schema = T.StructType([T.StructField("id", kind), T.StructField("typical", kind),
+                           T.StructField("shingle", T.LongType()), T.StructField("n_apart", T.LongType())])
+    apart = _stored(known.select("id", "typical").join(bodies.toDF("id", "text"), "id")
+                    .join(bodies.toDF("typical", "text_t"), "typical").select("id", "typical", "text", "text_t")
+                    .distinct().mapInArrow(_differences(words), schema), "differences")
+    often = apart.groupBy("typical", "shingle").agg(F.count("*").alias("documents"))
+    common = F.when(F.col("linked"), F.col("n_apart") + q * (F.col("n_t") - F.col("n_shingles"))).otherwise(
+        F.col("n_apart") - q * (F.col("n_t") + F.col("n_shingles"))) / 2
+    rarest = Window.partitionBy("typical", "id").orderBy("documents", "shingle")
+    first = _stored(apart.join(often, ["typical", "shingle"]).withColumn("place", F.row_number().over(rarest))
+                    .where("documents > 1").join(known, ["typical", "id"])
+                    .where(F.col("place") <= F.col("n_apart") - F.greatest(F.lit(1), F.ceil(common - 1e-6)) + 1)
+                    .select("typical", "shingle", "id", "root", "n_shingles", "shared"), "rarest-differences")
+    other = first.toDF("typical", "shingle", "b", "root_b", "n_b", "shared_b")
+    return (first.join(other, ["typical", "shingle"]).where("id < b and root <> root_b").where(_reachable(similarity, "b"))
+            .select(F.col("id").alias("a"), "b").distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of ``similarity`` or more.
@@ -137,10 +197,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents with equal sets are folded first, so a group of copies costs
     one row from there on. Candidates share a band of minima. In each bucket
     they are compared with its smallest document, then with its most typical
-    one, and at last with each other, but only across components and only
-    where the similarity can still be reached: a shingle that no other open
-    document has can't be common to a pair. That bound keeps large families
-    of variants from being compared pair by pair.
+    one, and at last with each other, but only across components, only where
+    they differ from the typical one in the same way, and only where the
+    similarity can still be reached: a shingle that no other open document
+    has can't be common to a pair. These bounds keep large families of
+    variants from being compared pair by pair.
 
     Null, empty and blank texts have no shingles and are linked with
     nothing. A text shorter than a shingle is one shingle. Rows that share
@@ -175,22 +236,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .groupBy("id").agg(F.count("*").alias("own")))
     sized = _stored(groups.join(unsettled, "id", "left_semi").join(single, "id", "left")
                     .select("id", "bands", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("shared")), "open-groups")
-    reachable = ((1 + similarity) * F.least("shared", "shared_b") + 1e-6 >= similarity * (F.col("n_shingles") + F.col("n_b")))
     sized = sized.where(F.col("shared") + 1e-6 >= similarity * F.col("n_shingles"))
 
     rest = _open_buckets(sized, roots, "n_shingles", "shared")
-    typical = rest.groupBy("bucket").agg(F.max(F.struct(
-        (F.col("shared") / F.col("n_shingles")).alias("share"), "id", "root", "n_shingles", "shared")).alias("top"))
-    typical = typical.select("bucket", F.col("top.id").alias("b"), F.col("top.root").alias("root_b"),
-                             F.col("top.n_shingles").alias("n_b"), F.col("top.shared").alias("shared_b"))
-    towards = rest.join(typical, "bucket").where("root <> root_b").where(reachable).select(F.col("id").alias("a"), "b").distinct()
+    towards = rest.join(_typical(rest), "bucket").where("root <> root_t")
+    towards = towards.where(_reachable(similarity, "t")).select(F.col("id").alias("a"), F.col("typical").alias("b")).distinct()
     links = _links(towards, groups, bodies, words, similarity)
     roots = connected_components(roots.toDF("a", "b").unionByName(links))
 
-    rest = _stored(_open_buckets(sized, roots, "n_shingles", "shared"), "open-buckets")
-    other = rest.toDF("bucket", "b", "root_b", "n_b", "shared_b")
-    across = (rest.join(other, "bucket").where("id < b and root <> root_b").where(reachable)
-              .select(F.col("id").alias("a"), "b").distinct())
+    rest = _open_buckets(sized, roots, "n_shingles", "shared")
+    across = _pairs_by_difference(rest, bodies, words, similarity)
     links = _links(across, groups, bodies, words, similarity)
     roots = connected_components(roots.toDF("a", "b").unionByName(links))
 
