@@ -172,7 +172,7 @@ def _pairs_by_difference(rest: DataFrame, bodies: DataFrame, words: int, similar
                            T.StructField("shingle", T.LongType()), T.StructField("n_apart", T.LongType())])
     apart = _stored(known.select("id", "typical").join(bodies.toDF("id", "text"), "id")
                     .join(bodies.toDF("typical", "text_t"), "typical").select("id", "typical", "text", "text_t")
-                    .distinct().mapInArrow(_differences(words), schema), "differences")
+                    .mapInArrow(_differences(words), schema), "differences")
     often = apart.groupBy("typical", "shingle").agg(F.count("*").alias("documents"))
     common = F.when(F.col("linked"), F.col("n_apart") + q * (F.col("n_t") - F.col("n_shingles"))).otherwise(
         F.col("n_apart") - q * (F.col("n_t") + F.col("n_shingles"))) / 2
@@ -224,13 +224,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     heads = buckets.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
     pairs = _stored(buckets.join(heads, "bucket").select("a", F.col("id").alias("b")).distinct(), "first-pairs")
     met = pairs.select(F.col("b").alias("id")).distinct()
-    bodies = _stored(texts.join(met.hint("shuffle_hash"), "id", "left_semi"), "met-texts")
+    bodies = _stored(texts.join(met.hint("shuffle_hash"), "id", "left_semi").distinct(), "met-texts")
     links = _links(pairs.where("a < b"), groups, bodies, words, similarity)
     roots = connected_components(links)
 
     # What an open document has in common with any other one bounds its similarity to each of them.
     unsettled = _open_buckets(groups, roots).select("id").distinct()
-    single = (bodies.join(unsettled.hint("shuffle_hash"), "id", "left_semi").select("id", "text").distinct()
+    single = (bodies.join(unsettled.hint("shuffle_hash"), "id", "left_semi").select("id", "text")
               .mapInArrow(_shingles(words), T.StructType([T.StructField("id", kind), T.StructField("shingle", T.LongType())]))
               .groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
               .groupBy("id").agg(F.count("*").alias("own")))
