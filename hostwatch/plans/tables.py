@@ -28,8 +28,7 @@ def metrics_keyed_upsert(spark: SparkSession, tables_dir: str, table: str | None
     partition, then offset) replaces the whole row; untouched keys keep theirs.
     """
     path = table or f"{run_folder(spark, 'metrics-table')}/table"
-    keyed = KeyedTable(spark, path, METRICS_TABLE_SCHEMA)
-    keyed.initialize(read_table(spark, tables_dir, "metrics_current"))
+    keyed = KeyedTable(spark, path, METRICS_TABLE_SCHEMA, base=read_table(spark, tables_dir, "metrics_current"))
     updates = metric_table_updates(read_table(spark, tables_dir, "metric_msgs"))
     keyed.upsert(updates, 0, order_by=schemas.ARRIVAL_ORDER)
     return keyed.current()

@@ -3,19 +3,19 @@
 Where a key-value store with upsert (such as a Kudu table) is available the
 jobs write there; this module gives the same guarantee on plain storage:
 
-* ``<path>/version=N/kind=delta``    the winning rows of micro-batch ``N``,
-  written with overwrite, so replaying batch ``N`` after a restart writes
-  the same folder again and changes nothing;
-* ``<path>/version=N/kind=snapshot`` all current rows as of version ``N``
+* ``<path>/version=N/kind=delta-B``  the winning rows of micro-batch ``B``.
+  A new batch gets the next free version; replaying a batch after a restart
+  writes the same folder again and changes nothing;
+* ``<path>/version=N/kind=snapshot``   all current rows as of version ``N``
   (the initial table is version -1).
 
-The current row of a key is the one from the highest version (a snapshot
-ranks below the delta of its own version, which it already contains). A
-read is one aggregation keyed by ``key``; compaction writes a new snapshot
-so later reads skip the deltas it covers.
+Rows keep their arrival order, so the latest arrival of a key is current
+even where batches came in another order. Rows without one, such as
+revisions of an alert, rank by version. A read is one aggregation keyed by
+``key``; compaction writes a new snapshot so later reads skip what it covers.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,11 +25,25 @@ from hostwatch.sinks import fs
 # Folders this process wrote, which compaction may drop once superseded.
 _WRITTEN: set[str] = set()
 
+_ARRIVAL = T.StructField("_arrival", T.ArrayType(T.LongType()))
+
+
+def _arrival(updates: DataFrame, order_by) -> Column:
+    """The order columns (times or whole numbers) as one comparable array."""
+    timed = {c for c in order_by if isinstance(updates.schema[c].dataType, T.TimestampType)}
+    return F.array(*[F.unix_micros(c) if c in timed else F.col(c).cast("bigint") for c in order_by])
+
 
 class KeyedTable:
-    """Upsert-by-key table stored as versioned Parquet folders under ``path``."""
+    """Upsert-by-key table stored as versioned Parquet folders under ``path``.
+
+    ``base`` holds the rows from before the first version. It is read where
+    it lies, until a snapshot covers it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str | list[str] = "key"):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str | list[str] = "key",
+                 base: DataFrame | None = None):
+        self.base = base
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -41,7 +55,8 @@ class KeyedTable:
 
     def _write(self, df: DataFrame, version: int, kind: str) -> None:
         folder = self._folder(version, kind)
-        df.select(*self.columns).write.mode("overwrite").parquet(folder)
+        arrival = F.col(_ARRIVAL.name) if _ARRIVAL.name in df.columns else F.lit(None).cast(_ARRIVAL.dataType).alias(_ARRIVAL.name)
+        df.select(*self.columns, arrival).write.mode("overwrite").parquet(folder)
         _WRITTEN.add(folder)
 
     def initialize(self, rows: DataFrame | None = None) -> "KeyedTable":
@@ -55,9 +70,17 @@ class KeyedTable:
 
         Without ``order_by`` the updates must already hold one row per key.
         Writing the same batch again (a replay) leaves the table unchanged.
+        Batches of different streams are told apart by the stream's id.
         """
-        rows = latest_per_key(updates, self.key, order_by, self.columns) if order_by else updates
-        self._write(rows, int(batch_id), "delta")
+        if order_by:
+            ranked = updates.withColumn(_ARRIVAL.name, _arrival(updates, order_by))
+            updates = latest_per_key(ranked, self.key, [_ARRIVAL.name], [*self.columns, _ARRIVAL.name])
+        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        kind = f"delta-{stream}-{int(batch_id)}" if stream else f"delta-{int(batch_id)}"
+        present = self.versions()
+        covered = max((v for v, k in present if k == "snapshot"), default=-1)
+        version = next((v for v, k in present if k == kind and v > covered), max([-1, *(v for v, _ in present)]) + 1)
+        self._write(updates, version, kind)
 
     def versions(self) -> list[tuple[int, str]]:
         """``(version, kind)`` folders present, lowest first."""
@@ -72,26 +95,27 @@ class KeyedTable:
         return sorted(out)
 
     def current(self) -> DataFrame:
-        """The table now: one row per key from the newest version holding it.
+        """The table now: one row per key, the latest arrival."""
+        return self._latest().select(*self.columns)
+
+    def _latest(self) -> DataFrame:
+        """Current rows with their arrival order.
 
         All versions are one relation (``version`` and ``kind`` come from the
         folder names); versions older than the newest snapshot are pruned
         before any file is read.
         """
         present = self.versions()
-        if not present:
-            return self.spark.createDataFrame([], self.schema)
         snapshots = [v for v, k in present if k == "snapshot"]
-        full = T.StructType(list(self.schema.fields) + [T.StructField("version", T.IntegerType()),
-                                                         T.StructField("kind", T.StringType())])
-        rows = self.spark.read.schema(full).parquet(self.path)
+        full = T.StructType([*self.schema.fields, _ARRIVAL, T.StructField("version", T.IntegerType()), T.StructField("kind", T.StringType())])
+        rows = self.spark.read.schema(full).parquet(self.path) if present else self.spark.createDataFrame([], full)
         if snapshots:
             floor = max(snapshots)
             rows = rows.where((F.col("version") > F.lit(floor))
                               | ((F.col("version") == F.lit(floor)) & (F.col("kind") == F.lit("snapshot"))))
-        rank = F.col("version").cast("bigint") * 2 + F.when(F.col("kind") == F.lit("delta"), 1).otherwise(0)
-        ranked = rows.withColumn("_rank", rank)
-        return latest_per_key(ranked, self.key, ["_rank"], self.columns + ["_rank"]).select(*self.columns)
+        elif self.base is not None:
+            rows = rows.unionByName(self.base.select(*self.columns, F.lit(-1).alias("version")), allowMissingColumns=True)
+        return latest_per_key(rows, self.key, [_ARRIVAL.name, "version"], [*self.columns, _ARRIVAL.name])
 
     def compact(self) -> DataFrame:
         """Rewrite the table as one snapshot at the newest version, then drop what it supersedes.
@@ -105,11 +129,10 @@ class KeyedTable:
             return self.current()
         top = max(v for v, _ in present)
         if (top, "snapshot") not in present:
-            snapshot = self.current()
-            self._write(snapshot, top, "snapshot")
+            self._write(self._latest(), top, "snapshot")
         for v, k in present:
             folder = self._folder(v, k)
-            if (v < top or (v == top and k == "delta")) and folder in _WRITTEN:
+            if (v < top or k != "snapshot") and folder in _WRITTEN:
                 fs.delete(self.spark, folder)
                 _WRITTEN.discard(folder)
         return self.current()

@@ -124,7 +124,7 @@ def stream_metrics_archive(spark: SparkSession, tables_dir: str, run: str | None
 def stream_metrics_keyed_upsert(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Keep the keyed metrics table current from the metrics stream, one upsert per micro-batch."""
     run = run or run_folder(spark, "stream-metrics-table")
-    table = KeyedTable(spark, f"{run}/table", METRICS_TABLE_SCHEMA).initialize(read_table(spark, tables_dir, "metrics_current"))
+    table = KeyedTable(spark, f"{run}/table", METRICS_TABLE_SCHEMA, base=read_table(spark, tables_dir, "metrics_current"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id, order_by=schemas.ARRIVAL_ORDER)
@@ -320,7 +320,7 @@ def replay(spark: SparkSession, messages: DataFrame, spool: str, start, segments
 def keyed_table_compaction(spark: SparkSession, tables_dir: str, segments: int = 4, run: str | None = None) -> DataFrame:
     """Stream the metrics topic into per-batch keyed output, then compact it into one row per key."""
     run = run or run_folder(spark, "keyed-compaction")
-    table = KeyedTable(spark, f"{run}/table", METRICS_TABLE_SCHEMA).initialize(read_table(spark, tables_dir, "metrics_current"))
+    table = KeyedTable(spark, f"{run}/table", METRICS_TABLE_SCHEMA, base=read_table(spark, tables_dir, "metrics_current"))
 
     def start(stream: DataFrame):
         def write(batch: DataFrame, batch_id: int) -> None:

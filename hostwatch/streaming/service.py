@@ -75,8 +75,8 @@ def start_service(spark: SparkSession, tables_dir: str, run: str, trigger: dict
     sensor_lines = stream_table(spark, tables_dir, "sensor_lines", schemas.LINE_SCHEMA)
     collector = stream_table(spark, tables_dir, "collector_records", schemas.COLLECTOR_SCHEMA)
 
-    metrics_table = KeyedTable(spark, f"{run}/tables/dstat_metrics", METRICS_TABLE_SCHEMA)
-    metrics_table.initialize(read_table(spark, tables_dir, "metrics_current"))
+    metrics_table = KeyedTable(spark, f"{run}/tables/dstat_metrics", METRICS_TABLE_SCHEMA,
+                               base=read_table(spark, tables_dir, "metrics_current"))
     _, alert_writer = jobs.alert_table_writer(spark, f"{run}/tables/filtered_metrics")
     _, burst_writer = jobs.burst_table_writer(spark, f"{run}/tables/filtered_apache_access")
     disk_alerts = jobs.streaming_disk_alerts(metrics)

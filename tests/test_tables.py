@@ -35,3 +35,34 @@ def test_keyed_table_replay_and_compaction(spark, tmp_folder):
     assert [k for _, k in table.versions()] == ["snapshot"]
     table.upsert(_updates(spark, [("z", "z1", 5, 0)]), 2, order_by=["t", "p"])
     assert dict(tuple(r) for r in table.current().collect())["z"] == "z1"
+
+
+def test_batches_in_any_order_give_the_same_table(spark, tmp_folder):
+    batches = [_updates(spark, [("a", str(t), t, 0), ("b", str(-t), -t, 0)]) for t in (1, 2, 3)]
+    for name, order in (("up", (0, 1, 2)), ("mixed", (2, 0, 1))):
+        table = KeyedTable(spark, f"{tmp_folder}/{name}", SCHEMA, base=spark.createDataFrame([("a", "0"), ("z", "z0")], SCHEMA))
+        for i, at in enumerate(order):
+            table.upsert(batches[at], i, order_by=["t", "p"])
+        assert sorted(tuple(r) for r in table.current().collect()) == [("a", "3"), ("b", "-1"), ("z", "z0")]
+        assert sorted(tuple(r) for r in table.compact().collect()) == [("a", "3"), ("b", "-1"), ("z", "z0")]
+        table.upsert(batches[0], 9, order_by=["t", "p"])
+        assert dict(tuple(r) for r in table.current().collect())["a"] == "3"
+
+
+def test_a_new_stream_is_seen_after_compaction(spark, tmp_folder):
+    """Each stream numbers its batches from 0; its rows count all the same."""
+    table = KeyedTable(spark, f"{tmp_folder}/t", SCHEMA)
+
+    def run(name, rows):
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_folder}/{name}")
+        stream = spark.readStream.schema(SCHEMA).parquet(f"{tmp_folder}/{name}")
+        query = (stream.writeStream.foreachBatch(lambda batch, i: table.upsert(batch, i))
+                 .option("checkpointLocation", f"{tmp_folder}/checkpoint-{name}").trigger(availableNow=True).start())
+        query.awaitTermination()
+
+    run("first", [("a", "1"), ("b", "1")])
+    run("second", [("a", "2")])
+    assert {r.key: r.v for r in table.current().collect()} == {"a": "2", "b": "1"}
+    table.compact()
+    run("third", [("b", "3")])
+    assert {r.key: r.v for r in table.current().collect()} == {"a": "2", "b": "3"}
