@@ -6,7 +6,7 @@ picks up once each and remembers in its checkpoint, so a restarted job
 neither rereads nor skips a file.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostwatch.schemas import LINE_SCHEMA
@@ -15,12 +15,16 @@ from hostwatch.schemas import LINE_SCHEMA
 def read_log_files(spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of the text files under ``path`` with their file and line number.
 
-    Each file is read whole and split on newlines, which keeps numbering
-    exact; rotated files must each fit in a task (Spark strings hold up to
-    2 GB). A trailing newline does not make an extra empty line.
+    A trailing newline does not make an extra empty line. In a batch, large
+    files are split over tasks: lines are numbered within their split, after
+    those of the splits before it. A stream can't look at a file twice, so
+    there each file is read whole by one task; rotated files must then fit
+    in a Spark string (2 GB).
     """
-    reader = spark.readStream if stream else spark.read
-    if stream and max_files_per_trigger:
+    if not stream:
+        return _numbered_lines(spark, path)
+    reader = spark.readStream
+    if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.text(path, wholetext=True).select(F.input_file_name().alias("file_path"), F.col("value"))
     body = F.regexp_replace(F.col("value"), F.lit(r"\r?\n\z"), F.lit(""))
@@ -28,6 +32,20 @@ def read_log_files(spark: SparkSession, path: str, stream: bool = False, max_fil
     return lines.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    # The condition holds for every row. It keeps later filters above the scan, so both reads below split files alike.
+    lines = (spark.read.text(path, lineSep="\n")
+             .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("split"),
+                     F.regexp_replace("value", r"\r\z", "").alias("line"))
+             .where(F.monotonically_increasing_id() >= 0))
+    in_split = Window.partitionBy("file_path", "split").orderBy("at")
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    before = lines.groupBy("file_path", "split").count().select(
+        "file_path", "split", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    placed = lines.withColumn("at", F.monotonically_increasing_id()).withColumn("place", F.row_number().over(in_split))
+    return placed.join(before, ["file_path", "split"]).select("file_path", (F.col("before") + F.col("place")).alias("line_no"), "line")
+
+
 def read_line_table(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """Lines already landed as a table (``file_path``, ``line_no``, ``line``), batch or stream."""
     if stream:

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from hostwatch.sources.logs import read_log_files
 
 
@@ -35,3 +37,21 @@ def test_log_files_as_a_stream_read_each_file_once(spark, tmp_folder):
         f.write("z\n")
     run()
     assert sorted(seen) == [("a.log", 1), ("a.log", 2), ("b.log", 1)]
+
+
+def test_a_large_log_file_is_read_by_several_tasks(spark, tmp_folder):
+    os.makedirs(f"{tmp_folder}/logs")
+    lines = [f"line {i} " + "x" * (i % 90) for i in range(5000)]
+    for name in ("a", "b"):
+        with open(f"{tmp_folder}/logs/{name}.log", "w", newline="") as f:
+            f.write("\r\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(f"{tmp_folder}/logs").rdd.getNumPartitions() > 10
+        found = read_log_files(spark, f"{tmp_folder}/logs")
+        rows = found.where(F.col("file_path").endswith("b.log")).orderBy("line_no").collect()
+        assert [(r.line_no, r.line) for r in rows] == list(enumerate(lines, 1))
+        assert found.count() == 10_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
