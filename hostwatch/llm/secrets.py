@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -18,11 +19,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 
-# Strings worth the token test: long, unbroken, with letters and digits.
+# Strings worth the token test: long and unbroken. Keys may hold separators, and may also stand between words that are joined by them.
+MIN_CHARS = 20
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-_MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+_PART = re.compile(r"[A-Za-z0-9]+")
 # Digests and identifiers look random but protect nothing: hex strings, UUIDs, and dates or numbers joined with words.
-_IDENTIFIER = re.compile(r"[0-9a-fA-F]+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(?:[A-Za-z]+|[0-9]+)(?:[-_/=+](?:[A-Za-z]+|[0-9]+))*")
+_DIGEST = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9a-fA-F]{20,}"
+_WORD = r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)"
+_IDENTIFIER = re.compile(rf"{_DIGEST}|[0-9]+|{_WORD}(?:[-_/=+]+{_WORD})+")
+_INNER_DIGEST = re.compile(rf"(?<![A-Za-z0-9])(?:{_DIGEST})(?![A-Za-z0-9])")
 # Prose has 2.5 characters or more to a token here, random base64 about 1.4.
 MAX_CHARS_PER_TOKEN = 1.9
 
@@ -39,6 +44,40 @@ def load_ranks(rank_file: str):
     return tiktoken.Encoding(os.path.basename(rank_file), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _random_parts(run: str, barriers: list[tuple[int, int]], encoding) -> Iterator[tuple[int, int]]:
+    """The stretches of neighbouring parts of ``run`` that compress worst, if they are long and random enough.
+
+    Tokens never go over a separator, so those of a stretch are the sum of
+    its parts'. Separators don't count, since paths and dates have many. A
+    key's own first and last characters may be separators, so a stretch can
+    be two characters shorter than a key.
+    """
+    groups = [[]]
+    for m in _PART.finditer(run):
+        if any(a < m.end() and m.start() < b for a, b in barriers):
+            groups.append([])
+        else:
+            # How many more tokens than prose a part has, in characters.
+            groups[-1].append((m.start(), m.end(), MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(m[0])) - len(m[0])))
+    while groups:
+        parts = groups.pop()
+        best, total, first, lowest = (0, 0, 0), 0, 0, (math.inf, 0)
+        before = [0]
+        for j, (_, end, score) in enumerate(parts):
+            total += score
+            before.append(total)
+            while first <= j and end - parts[first][0] >= MIN_CHARS - 2:
+                lowest = min(lowest, (before[first], first))
+                first += 1
+            best = max(best, (total - lowest[0], lowest[1], j + 1))
+        score, i, j = best
+        if score > 0:
+            start, end = parts[i][0], parts[j - 1][1]
+            if not _IDENTIFIER.fullmatch(run[start:end]):
+                yield start, end
+            groups += [parts[:i], parts[j:]]
+
+
 def find_secrets(text: str, encoding) -> list[tuple[int, int, int]]:
     """Spans of secrets as (start, kind, end) in order; ``random`` ones don't overlap the known forms."""
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -46,10 +85,14 @@ def find_secrets(text: str, encoding) -> list[tuple[int, int, int]]:
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known = list(spans)
     for m in _CANDIDATE.finditer(text):
-        if not _MIXED.match(m[0]) or _IDENTIFIER.fullmatch(m[0]) or any(a < m.end() and m.start() < b for a, _, b in known):
+        if _IDENTIFIER.fullmatch(m[0]):
             continue
-        if len(m[0]) < MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(m[0])):
+        barriers = [(a - m.start(), b - m.start()) for a, _, b in known if a < m.end() and m.start() < b]
+        if not barriers and len(m[0]) < MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(m[0])):
             spans.append((m.start(), 3, m.end()))
+        else:
+            barriers += [d.span() for d in _INNER_DIGEST.finditer(m[0])]
+            spans += [(m.start() + a, 3, m.start() + b) for a, b in _random_parts(m[0], barriers, encoding)]
     return sorted(spans)
 
 
