@@ -1,4 +1,4 @@
-"""Find passages of a benchmark in documents by SimHash windows and exact checks."""
+"""Find passages of a benchmark in documents by shared shingles and exact checks."""
 
 from collections import defaultdict
 from collections.abc import Iterator
@@ -12,63 +12,55 @@ from pyspark.sql import functions as F
 from hostwatch.llm.words import roll, split_words, text_runs
 from hostwatch.sources.tables import read_table
 
-RADIUS = 7
-# A fingerprint has four blocks; of any 7 differing bits, one block has at most one.
-_BLOCKS = 4
-_NEAR = np.array([0, *(1 << i for i in range(16))], np.uint16)
 SHINGLE = 5
 MIN_WORDS = 8
 ITEMS_AT_ONCE = 10_000
-# Windows are as long as the items, rounded down to one of these.
-SIZES = np.array([8, 12, 16, 24, 32, 48, 64, 96, 128, 256, 512, 1024])
+# Most shingles are ruled out by their last bits.
+_LAST_BITS = np.uint64((1 << 22) - 1)
 
 
 class Items(NamedTuple):
-    """Benchmark items ready for the search; ``index`` has, for each window size and block, sorted keys and their items."""
+    """Benchmark items ready for the search: ``keys`` are sorted shingles, ``owners`` their items and ``places`` where they stand in them."""
 
     ids: list
     hashes: list[np.ndarray]
     weights: list[np.ndarray]
-    prints: np.ndarray
-    index: dict[int, list[tuple[np.ndarray, np.ndarray]]]
+    keys: np.ndarray
+    owners: np.ndarray
+    places: np.ndarray
 
 
-def fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of each run of ``size`` words, from running sums of their hash bits."""
-    return np.packbits(sums[size:] - sums[:-size] > 0, axis=1).view(np.uint64).ravel()
+def _telling(hashes: np.ndarray, weights: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of an item, with their places, of which every similar enough passage has at least one.
 
-
-def bit_sums(hashes: np.ndarray) -> np.ndarray:
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).view(np.int8)
-    sums = np.zeros((len(hashes) + 1, 64), np.int16)
-    np.cumsum(bits * np.int8(2) - np.int8(1), axis=0, dtype=np.int16, out=sums[1:])
-    return sums
+    Such a passage shares ``similarity`` of the item's weight or more, so it
+    can't lack shingles that weigh more than the rest.
+    """
+    shingles, sums = roll(hashes, SHINGLE), np.concatenate([[0], np.cumsum(weights)])
+    kinds, kind = np.unique(shingles, return_inverse=True)
+    weight = np.bincount(kind, weights=sums[SHINGLE:] - sums[:-SHINGLE])
+    order = np.argsort(-weight, kind="stable")
+    needed = np.searchsorted(np.cumsum(weight[order]), (1 - similarity) * weight.sum() + 1e-6, "right") + 1
+    at = np.flatnonzero(np.isin(kind, order[:needed]))
+    return shingles[at], at
 
 
-def _prepare(rows: list) -> Items:
-    ids, hashes, weights, prints, sized = [], [], [], [], defaultdict(list)
+def _prepare(rows: list, similarity: float) -> Items:
+    ids, hashes, weights, keys, owners, places = [], [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for _, data, texts in text_runs(pa.array([text for _, text in rows], pa.string())):
         words = split_words(data, texts)
         for a, b in zip(words.offsets[:-1], words.offsets[1:]):
-            if b - a >= MIN_WORDS:
-                size = int(SIZES[SIZES <= b - a][-1])
-                sized[size].append(len(prints))
-                prints.append(fingerprints(bit_sums(words.hashes[a:a + size]), size)[0])
-            else:
-                prints.append(0)
-            ids.append(rows[len(ids)][0])
             hashes.append(words.hashes[a:b])
             weights.append((words.ends - words.starts)[a:b])
-    prints = np.array(prints, np.uint64)
-    index = {}
-    for size, members in sized.items():
-        blocks = prints[members].view(np.uint16).reshape(-1, _BLOCKS)
-        index[size] = []
-        for j in range(_BLOCKS):
-            keys = (blocks[:, j, None] ^ _NEAR).ravel()
-            order = np.argsort(keys, kind="stable")
-            index[size].append((keys[order], np.repeat(members, len(_NEAR))[order]))
-    return Items(ids, hashes, weights, prints, index)
+            if b - a >= MIN_WORDS:
+                found, at = _telling(hashes[-1], weights[-1], similarity)
+                keys.append(found)
+                owners.append(np.full(len(at), len(ids)))
+                places.append(at)
+            ids.append(rows[len(ids)][0])
+    keys, owners, places = map(np.concatenate, (keys, owners, places))
+    order = np.argsort(keys, kind="stable")
+    return Items(ids, hashes, weights, keys[order], owners[order], places[order])
 
 
 def weighted_similarity(x: np.ndarray, x_weights: np.ndarray, y: np.ndarray, y_weights: np.ndarray) -> float:
@@ -86,39 +78,51 @@ def weighted_similarity(x: np.ndarray, x_weights: np.ndarray, y: np.ndarray, y_w
     return common / total if total else 0.0
 
 
-def _near(items: Items, size: int, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Windows and items whose fingerprints differ in ``RADIUS`` bits or fewer."""
-    blocks, windows, members = prints.view(np.uint16).reshape(-1, _BLOCKS), [], []
-    for j, (keys, owners) in enumerate(items.index[size]):
-        used = np.zeros(1 << 16, bool)
-        used[keys] = True
-        at = np.flatnonzero(used[blocks[:, j]])
-        low, high = (np.searchsorted(keys, blocks[at, j], side) for side in ("left", "right"))
-        n = high - low
-        windows.append(np.repeat(at, n))
-        members.append(owners[np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())] if len(at) else np.zeros(0, np.int64))
-    at, owner = np.concatenate(windows), np.concatenate(members)
-    close = np.bitwise_count(prints[at] ^ items.prints[owner]) <= RADIUS
-    found = np.unique(np.stack([at[close], owner[close]]), axis=1)
-    return found[0], found[1]
+def _starts(items: Items, hashes: np.ndarray, offsets: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Where items may start, as distinct columns of text, item and word; a start may lie before its text."""
+    shingles = roll(hashes, SHINGLE)
+    at = np.flatnonzero(used[shingles & _LAST_BITS])
+    low, high = (np.searchsorted(items.keys, shingles[at], side) for side in ("left", "right"))
+    n = high - low
+    entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+    at = np.repeat(at, n)
+    rows = np.searchsorted(offsets, at, "right") - 1
+    whole = at + SHINGLE <= offsets[rows + 1]
+    return np.unique(np.stack([rows, items.owners[entry], at - items.places[entry]])[:, whole], axis=1)
 
 
 def leaks(column: pa.Array, items: Items, similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
     """For each leak in a column of texts: row, item, first word, number of words and similarity."""
+    used = np.zeros(int(_LAST_BITS) + 1, bool)
+    used[items.keys & _LAST_BITS] = True
     for first, data, texts in text_runs(column):
         words = split_words(data, texts)
-        sums, letters, best = bit_sums(words.hashes), words.ends - words.starts, defaultdict(list)
-        for size in items.index:
-            if len(words.hashes) < size:
-                continue
-            at, owners = _near(items, size, fingerprints(sums, size))
-            rows = np.searchsorted(words.offsets, at, "right") - 1
-            for start, item, row in zip(at.tolist(), owners.tolist(), rows.tolist()):
-                end = min(start + len(items.hashes[item]), int(words.offsets[row + 1]))
-                if end - start >= size:
-                    alike = weighted_similarity(words.hashes[start:end], letters[start:end], items.hashes[item], items.weights[item])
-                    if alike >= similarity:
-                        best[row, item].append((-alike, start, end))
+        letters, best, tried = words.ends - words.starts, defaultdict(list), set()
+
+        def compare(row: int, item: int, start: int, n: int, trim: bool = False) -> float:
+            """The similarity of ``n`` words from ``start`` on, kept if it is enough; ``trim`` cuts ends that the item lacks."""
+            end = min(start + n, int(words.offsets[row + 1]))
+            start = max(start, int(words.offsets[row]))
+            if trim:
+                shared = np.flatnonzero(np.isin(roll(words.hashes[start:end], SHINGLE), roll(items.hashes[item], SHINGLE)))
+                if not len(shared):
+                    return 0.0
+                start, end = start + int(shared[0]), start + int(shared[-1]) + SHINGLE
+            alike = weighted_similarity(words.hashes[start:end], letters[start:end], items.hashes[item], items.weights[item])
+            if alike >= similarity:
+                best[row, item].append((-alike, start, end))
+            return alike
+
+        for row, item, start in _starts(items, words.hashes, words.offsets, used).T.tolist():
+            n = len(items.hashes[item])
+            if similarity / 2 <= compare(row, item, start, n) < similarity:
+                # Words that were added or left out move the passage's ends.
+                reach = int(n * (1 - similarity)) + 1
+                for near in range(start - reach, start + reach + 1):
+                    if (row, item, near) not in tried:
+                        tried.add((row, item, near))
+                        compare(row, item, near, n, trim=True)
+                        compare(row, item, near, n + reach, trim=True)
         for (row, item), spans in best.items():
             taken = []
             for less, start, end in sorted(spans):
@@ -127,15 +131,15 @@ def leaks(column: pa.Array, items: Items, similarity: float) -> Iterator[tuple[i
                     yield first + row, item, start - int(words.offsets[row]), end - start, -less
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Items]:
+def _blocks(benchmark: DataFrame, id_col: str, text_col: str, similarity: float) -> Iterator[Items]:
     rows = []
     for row in benchmark.select(id_col, text_col).toLocalIterator():
         rows.append(tuple(row))
         if len(rows) == ITEMS_AT_ONCE:
-            yield _prepare(rows)
+            yield _prepare(rows, similarity)
             rows = []
     if rows:
-        yield _prepare(rows)
+        yield _prepare(rows, similarity)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
@@ -164,7 +168,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, i
         return texts.mapInArrow(scan, schema)
 
     result = docs.sparkSession.createDataFrame([], schema)
-    for items in _blocks(benchmark, item_col, item_text):
+    for items in _blocks(benchmark, item_col, item_text, similarity):
         result = result.unionByName(search(items))
     return result
 
@@ -183,7 +187,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
 
         return rows.mapInArrow(scan, docs.schema)
 
-    for items in _blocks(benchmark, item_col, item_text):
+    for items in _blocks(benchmark, item_col, item_text, similarity):
         docs = clean(docs, items)
     return docs
 
