@@ -108,13 +108,34 @@ def _filling(room: int, lengths: list[int], left: dict[int, int]) -> list[int]:
     return best
 
 
+def best_fit_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
+    """The best-fit packing, largest pieces first, as shapes and how often each is used."""
+    by_room = {}
+    for n in sorted((n for n, c in counts.items() if c), reverse=True):
+        count = counts[n]
+        while count:
+            room = min((r for r in by_room if r >= n), default=capacity)
+            times, shape = by_room[room].pop() if room in by_room else (count, [])
+            if room in by_room and not by_room[room]:
+                del by_room[room]
+            # Once a piece is in, its sequence is the best fit for the next ones.
+            copies = min(room // n, count)
+            used = min(times, count // copies)
+            if shape and used < times:
+                by_room.setdefault(room, []).append((times - used, shape))
+            by_room.setdefault(room - copies * n, []).append((used, shape + [n] * copies))
+            count -= used * copies
+    return [group for groups in by_room.values() for group in groups]
+
+
 def complete_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
     """Shapes of sequences that hold all pieces: how often each is used, and its lengths.
 
     ``counts`` has the number of pieces of each length. The largest length
     left is completed by the fullest filling, and that shape is used as
     often as pieces last; so the work depends on ``capacity`` and not on
-    the number of pieces.
+    the number of pieces. The best-fit packing is returned if it needs fewer
+    sequences.
     """
     left, shapes = {n: c for n, c in counts.items() if c}, []
     while left:
@@ -128,7 +149,7 @@ def complete_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, list
             left[n] -= times
         left = {n: c for n, c in left.items() if c}
         shapes.append((times, shape))
-    return shapes
+    return min(shapes, best_fit_bins(counts, capacity), key=lambda packing: sum(times for times, _ in packing))
 
 
 def _placer(shapes: list[tuple[int, list[int]]]):
