@@ -13,37 +13,35 @@ from hostwatch.schemas import LINE_SCHEMA
 
 
 def read_log_files(spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of the text files under ``path`` with their file and line number.
+    """Lines of the text files under ``path``, with their file and line number.
 
-    A trailing newline does not make an extra empty line. In a batch, large
-    files are split over tasks: lines are numbered within their split, after
-    those of the splits before it. A stream can't look at a file twice, so
-    there each file is read whole by one task; rotated files must then fit
-    in a Spark string (2 GB).
+    A trailing newline does not make an extra empty line. Large files are
+    split over tasks. A stream yields ``split``, where a line's part of the
+    file starts, in place of the number; ``number_lines`` numbers each of its
+    micro-batches, which always hold whole files.
     """
-    if not stream:
-        return _numbered_lines(spark, path)
-    reader = spark.readStream
-    if max_files_per_trigger:
+    reader = spark.readStream if stream else spark.read
+    if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(path, wholetext=True).select(F.input_file_name().alias("file_path"), F.col("value"))
-    body = F.regexp_replace(F.col("value"), F.lit(r"\r?\n\z"), F.lit(""))
-    lines = files.select("file_path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
-    return lines.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    # The condition holds for every row. It keeps later filters above the scan, so both reads below split files alike.
-    lines = (spark.read.text(path, lineSep="\n")
-             .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("split"),
-                     F.regexp_replace("value", r"\r\z", "").alias("line"))
-             .where(F.monotonically_increasing_id() >= 0))
-    in_split = Window.partitionBy("file_path", "split").orderBy("at")
+    lines = reader.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("split"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"))
+    return lines if stream else number_lines(lines)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of each file from 1: ``file_path``, ``split`` and ``line`` become ``file_path``, ``line_no`` and ``line``.
+
+    The lines of a split follow each other in one task, so it only takes the
+    number of lines in the splits before it to place them. No line is
+    shuffled for that while the table of splits is small.
+    """
+    # The task's own count also keeps later filters above it, so both reads below split files alike.
+    placed = lines.withColumn("at", F.monotonically_increasing_id())
+    splits = placed.groupBy("file_path", "split").agg(F.min("at").alias("first"), F.count("*").alias("lines"))
     earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    before = lines.groupBy("file_path", "split").count().select(
-        "file_path", "split", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    placed = lines.withColumn("at", F.monotonically_increasing_id()).withColumn("place", F.row_number().over(in_split))
-    return placed.join(before, ["file_path", "split"]).select("file_path", (F.col("before") + F.col("place")).alias("line_no"), "line")
+    shifts = splits.select("file_path", "split", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return placed.join(shifts, ["file_path", "split"]).select("file_path", (F.col("at") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_line_table(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:

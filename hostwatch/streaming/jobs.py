@@ -31,7 +31,8 @@ from hostwatch.session import run_folder
 from hostwatch.sinks.archive import read_archive, stream_archive
 from hostwatch.sinks.console import show_batch, stream_console
 from hostwatch.sinks.keyed import KeyedTable, string_schema
-from hostwatch.sinks.topic import as_messages, stream_publish
+from hostwatch.sinks.topic import as_messages, stream_publish, write_once
+from hostwatch.sources.logs import number_lines, read_log_files
 from hostwatch.sources.tables import read_table, stream_table
 from hostwatch.streaming.fanout import fan_out
 from hostwatch.streaming.service import await_all
@@ -197,32 +198,55 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger=ONCE):
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
-def stream_sensor_ingest(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
-    """Tail sensor log lines, publish cleaned records and quarantine bad lines."""
+def ingest_lines(lines: DataFrame, run: str, topic: str, parse, records, rejects, trigger=ONCE):
+    """Start a query that parses log lines once per micro-batch, publishes the good ones and quarantines the rest.
+
+    ``lines`` come from a table of numbered lines or straight from log files.
+    Under ``run``, each batch has folders of its own in the topic and the
+    quarantine, so one that is replayed after a restart changes nothing.
+    """
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse(number_lines(batch) if "split" in batch.columns else batch).persist()
+        try:
+            write_once(records(parsed), f"{run}/topic/{topic}", batch_id)
+            write_once(rejects(parsed), f"{run}/quarantine", batch_id)
+        finally:
+            parsed.unpersist()
+
+    return _foreach(lines, deliver, f"{run}/checkpoints/{topic}", "append", trigger)
+
+
+def _line_stream(spark: SparkSession, tables_dir: str, table: str, logs: str | None) -> DataFrame:
+    return read_log_files(spark, logs, stream=True) if logs else stream_table(spark, tables_dir, table, schemas.LINE_SCHEMA)
+
+
+def stream_sensor_ingest(spark: SparkSession, tables_dir: str, run: str | None = None, logs: str | None = None) -> DataFrame:
+    """Tail sensor log lines, publish cleaned records and quarantine bad lines.
+
+    ``logs`` names a folder of completed log files to read instead of the
+    table. Run again with the same ``run``, the job goes on with new files.
+    """
     run = run or run_folder(spark, "stream-sensor-ingest")
-    lines = stream_table(spark, tables_dir, "sensor_lines", schemas.LINE_SCHEMA)
-    parsed = SN.parse_sensor_lines(lines)
-    topic = f"{run}/topic/{config.SENSOR_TOPIC}"
-    await_all([
-        _file_sink(SN.sensor_ingest(parsed), topic, f"{run}/checkpoints/topic"),
-        _file_sink(SN.sensor_line_rejects(parsed), f"{run}/quarantine", f"{run}/checkpoints/quarantine"),
-    ])
-    return spark.read.parquet(topic).select("file_path", "line_no", "event_time", "main", "value")
-
-
-def stream_access_log_ingest(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
-    """Tail web access log lines, parse, stamp and publish them; quarantine lines that do not match."""
+    lines = _line_stream(spark, tables_dir, "sensor_lines", logs)
+    await_all([ingest_lines(lines, run, config.SENSOR_TOPIC, SN.parse_sensor_lines, SN.sensor_ingest, SN.sensor_line_rejects)])
+    return spark.read.parquet(f"{run}/topic/{config.SENSOR_TOPIC}").select("file_path", "line_no", "event_time", "main", "value")
+
+
+def access_records(parsed: DataFrame) -> DataFrame:
+    """Stamped access records with the JSON message that the access topic carries."""
+    return AL.stamp_access(parsed).select(*INGEST_OUTPUT, F.to_json(F.struct(*AL.ACCESS_MESSAGE_FIELDS)).alias("value"))
+
+
+def stream_access_log_ingest(spark: SparkSession, tables_dir: str, run: str | None = None, logs: str | None = None) -> DataFrame:
+    """Tail web access log lines, parse, stamp and publish them; quarantine lines that do not match.
+
+    ``logs`` names a folder of completed log files to read instead of the
+    table. Run again with the same ``run``, the job goes on with new files.
+    """
     run = run or run_folder(spark, "stream-access-ingest")
-    lines = stream_table(spark, tables_dir, "access_lines", schemas.LINE_SCHEMA)
-    parsed = AL.parse_access_log(lines)
-    stamped = AL.stamp_access(parsed).select(*INGEST_OUTPUT)
-    published = stamped.withColumn("value", F.to_json(F.struct(*AL.ACCESS_MESSAGE_FIELDS)))
-    topic = f"{run}/topic/{config.ACCESS_TOPIC}"
-    await_all([
-        _file_sink(published, topic, f"{run}/checkpoints/topic"),
-        _file_sink(AL.access_log_rejects(parsed), f"{run}/quarantine", f"{run}/checkpoints/quarantine"),
-    ])
-    return spark.read.parquet(topic).select(*INGEST_OUTPUT)
+    lines = _line_stream(spark, tables_dir, "access_lines", logs)
+    await_all([ingest_lines(lines, run, config.ACCESS_TOPIC, AL.parse_access_log, access_records, AL.access_log_rejects)])
+    return spark.read.parquet(f"{run}/topic/{config.ACCESS_TOPIC}").select(*INGEST_OUTPUT)
 
 
 def stream_metrics_stamp_publish(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from hostwatch.sources.logs import read_log_files
+from hostwatch.sources.logs import number_lines, read_log_files
+from hostwatch.streaming import jobs
 
 
 def test_log_files_numbered_per_file(spark, tmp_folder):
@@ -25,7 +26,7 @@ def test_log_files_as_a_stream_read_each_file_once(spark, tmp_folder):
     stream = read_log_files(spark, f"{tmp_folder}/logs", stream=True)
 
     def collect(batch, batch_id):
-        seen.extend((os.path.basename(r.file_path), r.line_no) for r in batch.collect())
+        seen.extend((os.path.basename(r.file_path), r.line_no) for r in number_lines(batch).collect())
 
     def run():
         q = (stream.writeStream.foreachBatch(collect).option("checkpointLocation", f"{tmp_folder}/ck")
@@ -55,3 +56,34 @@ def test_a_large_log_file_is_read_by_several_tasks(spark, tmp_folder):
         assert found.count() == 10_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_log_ingest_resumes_and_numbers_split_files(spark, tmp_folder):
+    """Made-up log lines; the second run only reads the new file, and a replayed batch changes nothing."""
+    logs, run = f"{tmp_folder}/logs", f"{tmp_folder}/run"
+    os.makedirs(logs)
+
+    def write(name, n):
+        with open(f"{logs}/{name}", "w") as f:
+            f.writelines(f'192.0.2.1 - - [01/Feb/2024:08:59:59 +0900] "GET /{i} HTTP/1.1" 200 1\n' if i % 10 else "broken\n" for i in range(1, n + 1))
+
+    def ingest():
+        rows = jobs.stream_access_log_ingest(spark, "", run=run, logs=logs).collect()
+        assert all(r.path == f"/{r.line_no}" for r in rows)
+        return sorted((os.path.basename(r.file_path), r.line_no) for r in rows)
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        write("a.log", 500)
+        assert ingest() == [("a.log", i) for i in range(1, 501) if i % 10]
+        write("b.log", 20)
+        both = ingest()
+        assert both == [("a.log", i) for i in range(1, 501) if i % 10] + [("b.log", i) for i in range(1, 21) if i % 10]
+        # As after a crash between writing a batch and recording it.
+        os.remove(f"{run}/checkpoints/tp-apache-access/commits/1")
+        os.remove(f"{run}/checkpoints/tp-apache-access/commits/.1.crc")
+        assert ingest() == both
+        assert spark.read.parquet(f"{run}/quarantine").count() == 52
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
