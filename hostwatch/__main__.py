@@ -7,11 +7,11 @@
 import argparse
 import sys
 
-from hostwatch.plans import access, archives, ingest, metrics, reports, tables
+from hostwatch.plans import access, archives, histories, ingest, metrics, reports, tables
 from hostwatch.streaming import jobs as streams
 
 JOBS = {}
-for module in (metrics, access, archives, tables, ingest, reports, streams):
+for module in (metrics, access, archives, histories, tables, ingest, reports, streams):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
