@@ -109,7 +109,17 @@ def metrics_archive_rows(df: DataFrame) -> DataFrame:
     return with_month(flat, "time", config.PAYLOAD_TIME_FORMAT)
 
 
-def alert_archive_rows(df: DataFrame) -> DataFrame:
+def alert_archive_rows(df: DataFrame, keep=()) -> DataFrame:
     """Alert messages as archive rows: month, seven text fields (no key), ts."""
-    flat = alert_flatten(df, keep=()).drop("key")
+    flat = alert_flatten(df, keep=keep).drop("key")
     return with_month(flat, "window_start", config.WINDOW_TIME_FORMAT)
+
+
+def metric_messages(flat: DataFrame) -> DataFrame:
+    """Flat metric rows as messages: ``value`` is the nested JSON of the metrics topic, with all text as it is and NULLs omitted.
+
+    Rows without any field, which payloads that did not decode leave, are left out.
+    """
+    groups = [F.struct(*[F.col(f"{prefix}_{leaf}").alias(leaf) for leaf in leaves]).alias(group) for group, prefix, leaves in schemas.METRIC_GROUPS]
+    value = F.to_json(F.struct("hostname", F.col("time").alias("@timestamp"), F.struct(*groups).alias("dstat")))
+    return flat.where(F.coalesce(*schemas.METRIC_FLAT_COLUMNS).isNotNull()).select(value.alias("value"))
