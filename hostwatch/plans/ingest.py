@@ -123,11 +123,13 @@ def tag_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collector_dispatch(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Route collector records end to end and deliver them: topics, files and console.
+    """Route collector records end to end and deliver them: topics, files, the hosted log service and the console.
 
     Topic messages carry the event time where their consumers read it;
-    records that aren't JSON objects aren't published. Records for the
-    console are kept in full in a folder, with the first shown.
+    records that aren't JSON objects aren't published. All other records are
+    written as JSON lines, in one folder per destination. Those for the hosted
+    service wait there for its uploader, and the first of those for the
+    console are shown.
     """
     out = out or run_folder(spark, "collector-dispatch")
     routed = materialize(spark, C.dispatch(_collector(spark, tables_dir)), run_folder(spark, "routed"))
@@ -135,11 +137,9 @@ def collector_dispatch(spark: SparkSession, tables_dir: str, out: str | None = N
     messages = topics.select(F.substring(F.col("destination"), 7, 1 << 16).alias("topic"),
                              F.current_timestamp().alias("broker_ts"), C.stamped_record().cast("binary").alias("value"))
     messages.write.mode("append").partitionBy("topic").parquet(f"{out}/topic")
-    files = routed.where(F.col("destination") == F.lit("file")).select("final_tag", "event_time", "record")
-    files.write.mode("append").option("timestampFormat", _TS_FORMAT).json(f"{out}/file")
-    console = routed.where(F.col("destination") == F.lit("stdout"))
-    console.select("final_tag", "event_time", "record").write.mode("append").option("timestampFormat", _TS_FORMAT).json(f"{out}/stdout")
-    show_batch(console)
+    others = routed.where(~F.col("destination").startswith("topic:")).select("destination", "final_tag", "event_time", "record")
+    others.write.mode("append").option("timestampFormat", _TS_FORMAT).partitionBy("destination").json(f"{out}/records")
+    show_batch(routed.where(F.col("destination") == F.lit("stdout")))
     return routed
 
 

@@ -184,6 +184,19 @@ def stream_not_found_bursts_final(spark: SparkSession, tables_dir: str, run: str
     return spark.read.schema(bursts.schema).parquet(f"{run}/bursts")
 
 
+def stream_not_found_table_final(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """The keyed burst table fed from closed minutes only, so it never shows a partial count.
+
+    A minute closes once, with all its bursts in one micro-batch. Run again
+    with the same ``run``, the job goes on with its open minutes.
+    """
+    run = run or run_folder(spark, "stream-bursts-table-final")
+    bursts = closed_bursts(access_stream(spark, tables_dir))
+    table, write = burst_table_writer(spark, f"{run}/table")
+    await_all([_foreach(bursts, write, f"{run}/checkpoints/table", "append")])
+    return burst_rows_typed(table.current())
+
+
 def stream_alert_archive(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Archive the alert stream as JSON lines by host and month, mirrored to the console."""
     run = run or run_folder(spark, "stream-alert-archive")

@@ -5,9 +5,11 @@ import json
 import re
 
 
+from hostwatch import schemas
 from hostwatch.operators import access_log as AL
 from hostwatch.operators import collector as C
 from hostwatch.operators import sensor as SN
+from hostwatch.plans import ingest
 
 # Log lines below are made up for the test.
 LONG_AGENT = "x" * 20000
@@ -116,3 +118,16 @@ def test_routing_dispatch_and_stamp(spark):
     published = C.metrics_stamp_publish(_records(spark, rows)).collect()
     assert sorted(((r.tag, r.hostname or "", r.at_timestamp or "") for r in published)) == [
         ("sensor.resource.full", "", ""), ("sensor.resource.full", "h", "2026/04/01 00:00:01")]
+
+
+def test_dispatch_delivers_each_record_once(spark, tmp_folder):
+    """Made-up collector records for every kind of destination."""
+    tags = ["td.db.table", "td.db", "debug.x", "sample.a.b", "sensor.data", "sensor.resource", "apache.test", "apache.test.full", "other"]
+    rows = [(tag, datetime.datetime(2024, 2, 1), json.dumps({"main": "m", "tag": tag})) for tag in tags]
+    spark.createDataFrame(rows, schemas.COLLECTOR_SCHEMA).write.parquet(f"{tmp_folder}/collector_records.parquet")
+    found = {r["tag"]: r["destination"] for r in ingest.collector_dispatch(spark, tmp_folder, f"{tmp_folder}/out").collect()}
+    assert found["td.db.table"] == "tdlog" and "td.db" not in found and "other" not in found and len(found) == 7
+    kept = spark.read.json(f"{tmp_folder}/out/records").collect()
+    assert sorted((r["destination"], json.loads(r["record"])["tag"]) for r in kept) == [
+        ("file", "apache.test.full"), ("file", "sample.a.b"), ("stdout", "debug.x"), ("tdlog", "td.db.table")]
+    assert spark.read.parquet(f"{tmp_folder}/out/topic").count() == 3

@@ -105,3 +105,34 @@ def test_one_batch_stream_equals_batch(spark, data_dir):
     streamed = sorted(tuple(r) for r in jobs.stream_disk_write_alerts(spark, sf).collect())
     batch = sorted(tuple(r) for r in tables.disk_alert_table(spark, sf).collect())
     assert streamed == batch and len(batch) > 0
+
+
+def _deliver(spark, folder, name, rows):
+    """Add a file to the landed access table, as the topic's next messages."""
+    messages = [(i, 0, datetime.datetime(2024, 2, 1), bytearray(json.dumps(r).encode())) for i, r in enumerate(rows)]
+    spark.createDataFrame(messages, schemas.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def test_closed_bursts_table_survives_restarts(spark, tmp_folder):
+    """Stopped after each batch, the job ends with the table of an unbroken run, and never shows a partial count."""
+    steps = [[_access("2024/02/01 10:00:01", 404)] * 2 + [_access("2024/02/01 10:01:01", 404)] * 3,
+             [_access("2024/02/01 10:00:30", 404)] * 2 + [_access("2024/02/01 10:02:30", 200)],
+             [_access("2024/02/01 10:03:30", 200)], [_access("2024/02/01 10:00:59", 404), _access("2024/02/01 10:09:00", 404)]]
+    seen = []
+    for step in steps:
+        _deliver(spark, f"{tmp_folder}/t", "access_msgs", step)
+        rows = jobs.stream_not_found_table_final(spark, f"{tmp_folder}/t", run=f"{tmp_folder}/run").collect()
+        seen.append({r["window_start"].strftime("%H:%M"): r["count"] for r in rows})
+    assert seen == [{}, {}, {"10:00": 4}, {"10:00": 4, "10:01": 3}]
+
+
+def test_closed_bursts_of_a_table(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from hostwatch.plans import access, tables
+
+    sf = f"{data_dir}/sf0.001"
+    last = access.access_flatten(spark, sf).agg(F.max("ts")).first()[0] - datetime.timedelta(minutes=2)
+    expected = [tuple(r) for r in tables.not_found_alert_table(spark, sf).collect() if r["window_end"] <= last]
+    found = [tuple(r) for r in jobs.stream_not_found_table_final(spark, sf).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str) and found
