@@ -174,16 +174,25 @@ def _pairs_by_difference(rest: DataFrame, bodies: DataFrame, words: int, similar
                     .join(bodies.toDF("typical", "text_t"), "typical").select("id", "typical", "text", "text_t")
                     .mapInArrow(_differences(words), schema), "differences")
     often = apart.groupBy("typical", "shingle").agg(F.count("*").alias("documents"))
-    common = F.when(F.col("linked"), F.col("n_apart") + q * (F.col("n_t") - F.col("n_shingles"))).otherwise(
-        F.col("n_apart") - q * (F.col("n_t") + F.col("n_shingles"))) / 2
+
+    def reach(common):
+        """Places of the first differences, so many that one of ``common`` common ones is among them."""
+        return F.col("n_apart") - F.greatest(F.lit(1), F.ceil(common / 2 - 1e-6)) + 1
+
+    # A document that misses T looks further for those linked to T than for others that miss it.
+    missing = reach(F.col("n_apart") + q * (F.col("n_t") - F.col("n_shingles")))
+    any_other = F.when(F.col("linked"), missing).otherwise(reach(F.col("n_apart") - q * (F.col("n_t") + F.col("n_shingles"))))
     rarest = Window.partitionBy("typical", "id").orderBy("documents", "shingle")
+    columns = ["id", "root", "n_shingles", "shared", "n_apart", "place", "linked", "early"]
     first = _stored(apart.join(often, ["typical", "shingle"]).withColumn("place", F.row_number().over(rarest))
-                    .where("documents > 1").join(known, ["typical", "id"])
-                    .where(F.col("place") <= F.col("n_apart") - F.greatest(F.lit(1), F.ceil(common - 1e-6)) + 1)
-                    .select("typical", "shingle", "id", "root", "n_shingles", "shared"), "rarest-differences")
-    other = first.toDF("typical", "shingle", "b", "root_b", "n_b", "shared_b")
+                    .where("documents > 1").join(known, ["typical", "id"]).where(F.col("place") <= any_other)
+                    .withColumn("early", F.col("place") <= missing).select("typical", "shingle", *columns), "rarest-differences")
+    other = first.toDF("typical", "shingle", "b", "root_b", "n_b", "shared_b", "apart_b", "place_b", "linked_b", "early_b")
+    # At their first common difference, what follows in both lists must suffice for all that they need in common.
+    needed = (F.col("n_apart") + F.col("apart_b") - q * (F.col("n_shingles") + F.col("n_b"))) / 2
+    enough = 1 + F.least(F.col("n_apart") - F.col("place"), F.col("apart_b") - F.col("place_b")) >= needed - 1e-6
     return (first.join(other, ["typical", "shingle"]).where("id < b and root <> root_b").where(_reachable(similarity, "b"))
-            .select(F.col("id").alias("a"), "b").distinct())
+            .where(enough & F.expr("linked or linked_b or early and early_b")).select(F.col("id").alias("a"), "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
