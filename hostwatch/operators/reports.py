@@ -8,7 +8,9 @@ holds every path of a day.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostwatch.functions.time import seconds_between, utc_date, utc_hour
+from hostwatch import schemas
+from hostwatch.functions.time import seconds_between, utc_date, utc_hour, utc_minute
+from hostwatch.session import run_folder
 
 
 def late_arrival_report(typed: DataFrame, allowed_seconds: float = 180.0) -> DataFrame:
@@ -138,3 +140,64 @@ def client_status_mix(access: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         *[F.count_if(klass == F.lit(int(c[0]))).alias(f"status_{c}") for c in STATUS_CLASSES],
     )
+
+
+def broken_links(access: DataFrame) -> DataFrame:
+    """Pages and the missing paths they link to, with the last time that the path worked for anyone.
+
+    Referers that are NULL, '' or '-' name no page. Requests are reduced
+    to one row per page, path and client first, which both halves of the join
+    are made from.
+    """
+    spark, folder = access.sparkSession, run_folder(access.sparkSession, "broken-links")
+    missing = (F.col("access_code") == 404) & ~F.col("access_referer").isin("", "-")
+    worked = F.max(F.when(F.col("access_code").between(200, 399), F.col("ts"))).alias("ok")
+    used = access.where(F.col("ts").isNotNull() & F.col("access_path").isNotNull())
+    (used.groupBy("access_path", F.when(missing, F.col("access_referer")).alias("access_referer"), F.when(missing, F.col("host")).alias("host"))
+     .agg(F.count("*").alias("requests"), F.min("ts").alias("first"), F.max("ts").alias("last"), worked).write.parquet(f"{folder}/visits"))
+    visits = spark.read.parquet(f"{folder}/visits")
+    visits.groupBy("access_path").agg(F.max("ok").alias("last_ok")).where("last_ok is not null").write.parquet(f"{folder}/worked")
+    links = visits.where("access_referer is not null").groupBy("access_referer", "access_path").agg(
+        F.sum("requests").alias("not_found"), F.count("host").alias("clients"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+    return links.join(spark.read.parquet(f"{folder}/worked"), "access_path", "left").select(
+        "access_referer", "access_path", "not_found", "clients", "first_seen", "last_seen", "last_ok")
+
+
+def baseline_anomalies(windows: DataFrame, limit: float = 3.5) -> DataFrame:
+    """Window means that are unusual for their host, by the median and the median deviation of all its windows.
+
+    ``score`` is the distance from the median in robust standard deviations.
+    Where more than half of the windows are equal, every other one is unusual and has no
+    score. A host has one window a minute at most, so its windows fit in one
+    task.
+    """
+    means = F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(f"avg_{c}").alias("value")) for c in schemas.WINDOW_AVG_INPUTS]))
+    values = windows.select("hostname", "window_start", means).where(F.abs("value") < float("inf"))
+    own = Window.partitionBy("hostname", "metric")
+    usual = values.withColumn("usual", F.percentile("value", F.lit(0.5)).over(own))
+    spread = usual.withColumn("spread", F.percentile(F.abs(F.col("value") - F.col("usual")), F.lit(0.5)).over(own))
+    scored = spread.withColumn("score", F.when(F.col("spread") > 0, 0.6745 * (F.col("value") - F.col("usual")) / F.col("spread")))
+    unusual = (F.abs("score") > limit) | ((F.col("spread") == 0) & (F.col("value") != F.col("usual")))
+    return scored.where(unusual).select("hostname", "window_start", "metric", "value", "usual", "score")
+
+
+def traffic_correlation(typed: DataFrame, access: DataFrame) -> DataFrame:
+    """How each host's CPU load follows the number of web requests, minute by minute.
+
+    Minutes without requests count as 0 between the first and the last one
+    that has any; others aren't used.
+    """
+    spark, folder = access.sparkSession, run_folder(access.sparkSession, "requests-per-minute")
+    access.where(F.col("ts").isNotNull()).groupBy(utc_minute(F.col("ts")).alias("minute")).agg(F.count("*").alias("requests")).write.parquet(folder)
+    requests = spark.read.parquet(folder)
+    first, last = requests.agg(F.min("minute"), F.max("minute")).first()
+    busy = (typed.where(F.col("event_time").isNotNull()).groupBy("hostname", utc_minute(F.col("event_time")).alias("minute"))
+            .agg(F.avg("cpu_usage_total").alias("busy")).where(F.abs("busy") < float("inf")))
+    used = busy.where(F.col("minute").between(F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp"))).join(requests, "minute", "left")
+    used = used.select("hostname", "busy", F.coalesce("requests", F.lit(0)).cast("double").alias("requests"))
+    vary = {c: F.min(c) < F.max(c) for c in ("busy", "requests")}
+    together = F.try_divide(F.covar_pop("requests", "busy"), F.stddev_pop("requests") * F.stddev_pop("busy"))
+    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), together))
+    return used.groupBy("hostname").agg(
+        F.count("*").alias("minutes"), F.when(vary["busy"] & vary["requests"], correlation).alias("correlation"),
+        F.when(vary["requests"], F.regr_slope("busy", "requests")).alias("busy_per_request"))

@@ -7,6 +7,7 @@ from hostwatch import config
 from hostwatch.functions.casts import to_float
 from hostwatch.operators import alerts as A
 from hostwatch.operators import decode as D
+from hostwatch.operators import reports
 from hostwatch.operators import runs as R
 from hostwatch.plans.tables import alert_latest_by_key
 from hostwatch.sources.tables import read_table
@@ -34,3 +35,15 @@ def alert_topic_audit(spark: SparkSession, tables_dir: str, threshold=config.DIS
     typed = D.metrics_typed(read_table(spark, tables_dir, "metric_msgs"), keep=())
     windows = A.with_key(A.metrics_window_avg(typed), "hostname", "window_start")
     return R.audit_alerts(published, windows, threshold).toDF("key", "status", "published_writ", "current_writ")
+
+
+def host_baseline_anomalies(spark: SparkSession, tables_dir: str, limit: float = 3.5) -> DataFrame:
+    """Windows in which a host's load is unusual for that host."""
+    typed = D.metrics_typed(read_table(spark, tables_dir, "metric_msgs"), keep=())
+    return reports.baseline_anomalies(A.metrics_window_avg(typed), limit)
+
+
+def host_traffic_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which hosts' CPU load follows web traffic, and how much each request adds."""
+    typed = D.metrics_typed(read_table(spark, tables_dir, "metric_msgs"), keep=())
+    return reports.traffic_correlation(typed, D.access_flatten(read_table(spark, tables_dir, "access_msgs"), keep=()))

@@ -1,7 +1,8 @@
 """Batch jobs over the metrics topic table: decode, window, alert.
 
 Each job takes a session and the folder holding the tables and returns a
-lazy DataFrame; nothing is collected to the driver.
+DataFrame; nothing is collected to the driver. Alert jobs also deliver what
+they find.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from hostwatch.operators import alerts as A
 from hostwatch.operators import decode as D
 from hostwatch.operators.quarantine import metric_payload_rejects as rejects
 from hostwatch.plans.common import materialize
+from hostwatch.plans.tables import deliver_alerts
 from hostwatch.session import run_folder
 from hostwatch.sources.tables import read_table
 
@@ -37,14 +39,17 @@ def metrics_window_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.metrics_window_avg(D.metrics_typed(metric_messages(spark, tables_dir), keep=()))
 
 
-def disk_write_alerts(spark: SparkSession, tables_dir: str, threshold=config.DISK_WRITE_THRESHOLD) -> DataFrame:
-    """Host windows whose mean disk write exceeds the threshold."""
-    return A.disk_write_alerts(D.metrics_typed(metric_messages(spark, tables_dir), keep=()), threshold)
+def disk_write_alerts(spark: SparkSession, tables_dir: str, threshold=config.DISK_WRITE_THRESHOLD, out: str | None = None,
+                      servers: str | None = None) -> DataFrame:
+    """Host windows whose mean disk write exceeds the threshold, upserted into the alert table and published."""
+    alerts = A.disk_write_alerts(D.metrics_typed(metric_messages(spark, tables_dir), keep=()), threshold)
+    return deliver_alerts(spark, alerts, "disk-write-alerts", out, publish=True, servers=servers)
 
 
-def cpu_alerts(spark: SparkSession, tables_dir: str, threshold=config.CPU_THRESHOLD) -> DataFrame:
-    """Host windows whose mean CPU busy share exceeds the threshold."""
-    return A.cpu_alerts(D.metrics_typed(metric_messages(spark, tables_dir), keep=()), threshold)
+def cpu_alerts(spark: SparkSession, tables_dir: str, threshold=config.CPU_THRESHOLD, out: str | None = None) -> DataFrame:
+    """Host windows whose mean CPU busy share exceeds the threshold, upserted into an alert table."""
+    alerts = A.cpu_alerts(D.metrics_typed(metric_messages(spark, tables_dir), keep=()), threshold)
+    return deliver_alerts(spark, alerts, "cpu-alerts", out)
 
 
 def metric_payload_rejects(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:

@@ -8,8 +8,10 @@ from hostwatch.functions.time import parse_utc
 from hostwatch.operators import alerts as A
 from hostwatch.operators import decode as D
 from hostwatch.operators.upsert import latest_per_key
+from hostwatch.plans.common import materialize
 from hostwatch.session import run_folder
 from hostwatch.sinks.keyed import KeyedTable, string_schema
+from hostwatch.sinks.topic import as_messages, publish_batch
 from hostwatch.sources.tables import read_table
 
 METRICS_TABLE_SCHEMA = string_schema(schemas.METRICS_TABLE_COLUMNS)
@@ -74,6 +76,22 @@ def upsert_alerts(spark: SparkSession, alerts: DataFrame, path: str, batch_id: i
     return keyed
 
 
+def deliver_alerts(spark: SparkSession, alerts: DataFrame, job: str, out: str | None = None, publish: bool = False,
+                   servers: str | None = None) -> DataFrame:
+    """Compute ``alerts`` once, upsert them into the keyed table below ``out`` and return them.
+
+    With ``publish`` each also becomes a message on the alert topic: in Kafka
+    if ``servers`` is given, else in a spool folder below ``out``.
+    """
+    out = out or run_folder(spark, job)
+    alerts = materialize(spark, alerts, run_folder(spark, f"{job}-found"))
+    upsert_alerts(spark, alerts, f"{out}/table")
+    if publish:
+        messages = as_messages(A.stringify(alerts.select(*schemas.ALERT_FIELDS)))
+        publish_batch(messages, f"{out}/topic/{config.ALERT_TOPIC}", config.ALERT_TOPIC, servers)
+    return alerts
+
+
 def disk_alert_table(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """The keyed disk-alert table after upserting every disk-write alert, read back typed."""
     path = table or f"{run_folder(spark, 'disk-alert-table')}/table"

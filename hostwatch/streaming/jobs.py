@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from hostwatch import config, schemas
+from hostwatch.functions.json import is_json_object, payload_text
 from hostwatch.operators import access_log as AL
 from hostwatch.operators import alerts as A
 from hostwatch.operators import collector as C
@@ -122,6 +123,33 @@ def stream_metrics_archive(spark: SparkSession, tables_dir: str, run: str | None
     return read_archive(spark, f"{run}/archive", schemas.METRICS_ARCHIVE_SCHEMA)
 
 
+def first_arrivals(messages: DataFrame) -> DataFrame:
+    """Messages whose ``value`` has not come before, each once and in the micro-batch that it first comes in.
+
+    The state keeps the first message of each value, however late a repeat
+    comes. Repeats update that state again, which the time of the first batch
+    tells apart from new values.
+    """
+    columns = [f.name for f in schemas.MESSAGE_SCHEMA]
+    order = F.struct(*schemas.ARRIVAL_ORDER)
+    first = messages.withColumn("batch_time", F.current_timestamp()).groupBy(F.sha2("value", 256).alias("digest")).agg(
+        F.min_by(F.struct(*columns), order).alias("message"), F.min("batch_time").alias("since"))
+    return first.where(F.col("since") == F.current_timestamp()).select("message.*")
+
+
+def stream_metrics_dedup(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """Pass each valid metric message on once, so that repeats no longer skew averages, alerts and archives.
+
+    Run again with the same ``run``, the job still drops repeats of messages
+    from before.
+    """
+    run = run or run_folder(spark, "stream-metrics-dedup")
+    topic = f"{run}/topic/{config.METRICS_TOPIC}"
+    valid = metric_stream(spark, tables_dir).where(is_json_object(payload_text(F.col("value"))))
+    await_all([_foreach(first_arrivals(valid), lambda batch, batch_id: write_once(batch, topic, batch_id), f"{run}/checkpoints/topic", "update")])
+    return spark.read.parquet(topic).select("msg_partition", "msg_offset", "broker_ts", "value")
+
+
 def stream_metrics_keyed_upsert(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Keep the keyed metrics table current from the metrics stream, one upsert per micro-batch."""
     run = run or run_folder(spark, "stream-metrics-table")
@@ -136,11 +164,12 @@ def stream_metrics_keyed_upsert(spark: SparkSession, tables_dir: str, run: str |
     return table.current()
 
 
-def stream_disk_write_alerts(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+def stream_disk_write_alerts(spark: SparkSession, tables_dir: str, run: str | None = None, servers: str | None = None) -> DataFrame:
     """Running disk-write alerts: update-mode revisions upserted, published and mirrored.
 
     Each sink is its own query with its own checkpoint. A key whose mean
-    later falls keeps its last upserted values.
+    later falls keeps its last upserted values. Alerts are published to Kafka
+    if ``servers`` is given, else to a spool folder below ``run``.
     """
     run = run or run_folder(spark, "stream-disk-alerts")
     alerts = streaming_disk_alerts(metric_stream(spark, tables_dir))
@@ -148,7 +177,7 @@ def stream_disk_write_alerts(spark: SparkSession, tables_dir: str, run: str | No
     queries = [
         _foreach(alerts, write, f"{run}/checkpoints/table", "update"),
         stream_publish(alert_messages(alerts), f"{run}/checkpoints/topic", target=f"{run}/topic/{config.ALERT_TOPIC}",
-                       output_mode="update", trigger=ONCE),
+                       topic=config.ALERT_TOPIC, servers=servers, output_mode="update", trigger=ONCE),
         stream_console(alerts, "update", trigger=ONCE),
     ]
     await_all(queries)

@@ -10,7 +10,7 @@ def _plan(df):
 
 def test_no_python_evaluation_anywhere(spark, data_dir):
     sf = f"{data_dir}/sf0.001"
-    for df in [metrics.disk_write_alerts(spark, sf), access.not_found_bursts(spark, sf), ingest.access_log_parse(spark, sf),
+    for df in [metrics.metrics_window_avg(spark, sf), access.server_error_bursts(spark, sf), metrics.disk_write_alerts(spark, sf), ingest.access_log_parse(spark, sf),
                ingest.collector_dispatch(spark, sf), reports.top_not_found_paths_daily(spark, sf),
                tables.metrics_keyed_upsert(spark, sf)]:
         plan = _plan(df)
@@ -18,7 +18,7 @@ def test_no_python_evaluation_anywhere(spark, data_dir):
 
 
 def test_scan_reads_only_the_payload(spark, data_dir):
-    plan = _plan(metrics.disk_write_alerts(spark, f"{data_dir}/sf0.001"))
+    plan = _plan(metrics.metrics_window_avg(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<value:binary>" in plan or "struct<value:binary>" in plan
 
 
