@@ -22,10 +22,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, also of rows that are wholly equal."""
     folder = run_folder(spark, "numbered-documents")
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(folder)
+    # Longer than any other name, so it can't be taken.
+    number = max(docs.columns, key=len) + "_number"
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    first = near_duplicates(rows, id_col="row_number").where("id = component_id").select(F.col("id").alias("row_number"))
-    return rows.join(first.hint("shuffle_hash"), "row_number", "left_semi").select(*docs.columns)
+    first = near_duplicates(rows, id_col=number).where("id = component_id").select(F.col("id").alias(number))
+    return rows.join(first.hint("shuffle_hash"), number, "left_semi").select(*docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
