@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostwatch import config, schemas
-from hostwatch.functions.time import parse_utc
+from hostwatch.functions.time import format_utc, parse_utc
 from hostwatch.operators import alerts as A
 from hostwatch.operators import decode as D
 from hostwatch.operators.upsert import latest_per_key
 from hostwatch.plans.common import materialize
 from hostwatch.session import run_folder
 from hostwatch.sinks.keyed import KeyedTable, string_schema
+from hostwatch.sinks.tiers import TieredTable
 from hostwatch.sinks.topic import as_messages, publish_batch
 from hostwatch.sources.tables import read_table
 
@@ -29,11 +30,34 @@ def metrics_keyed_upsert(spark: SparkSession, tables_dir: str, table: str | None
     Among messages sharing a key the latest arrival (broker time, then
     partition, then offset) replaces the whole row; untouched keys keep theirs.
     """
+    return upsert_metrics(spark, tables_dir, table).current()
+
+
+def upsert_metrics(spark: SparkSession, tables_dir: str, table: str | None = None) -> KeyedTable:
+    """Upsert every metrics message into the keyed table that starts as ``metrics_current``."""
     path = table or f"{run_folder(spark, 'metrics-table')}/table"
     keyed = KeyedTable(spark, path, METRICS_TABLE_SCHEMA, base=read_table(spark, tables_dir, "metrics_current"))
     updates = metric_table_updates(read_table(spark, tables_dir, "metric_msgs"))
     keyed.upsert(updates, 0, order_by=schemas.ARRIVAL_ORDER)
-    return keyed.current()
+    return keyed
+
+
+def metrics_table_tiering(spark: SparkSession, tables_dir: str, table: str | None = None, archive: str | None = None,
+                          cutoff: str | None = None) -> DataFrame:
+    """The keyed metrics table and its archive as one, after samples from before ``cutoff`` moved to the archive.
+
+    ``cutoff`` is UTC text such as ``2026/04/01 00:00:00``. By default it is
+    the start of the month in which the newest message arrived, which a host
+    with a wrong clock can't shift. ``tier`` tells where each row lies.
+    """
+    keyed = upsert_metrics(spark, tables_dir, table)
+    tiers = TieredTable(keyed, archive or f"{run_folder(spark, 'metrics-tiers')}/archive")
+    if cutoff is None:
+        newest = read_table(spark, tables_dir, "metric_msgs").agg(format_utc(F.max("broker_ts"), "yyyy/MM").alias("month")).first()["month"]
+        cutoff = newest and f"{newest}/01 00:00:00"
+    if cutoff is not None:
+        tiers.move_before(cutoff)
+    return tiers.current().select("key", "tier", *schemas.METRIC_FLAT_COLUMNS)
 
 
 ALERT_TABLE_COLUMNS = ["key", "hostname", "window_start", "window_end", "avg_cpu_usage_total",

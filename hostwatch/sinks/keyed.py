@@ -7,7 +7,8 @@ jobs write there; this module gives the same guarantee on plain storage:
   A new batch gets the next free version; replaying a batch after a restart
   writes the same folder again and changes nothing;
 * ``<path>/version=N/kind=snapshot``   all current rows as of version ``N``
-  (the initial table is version -1).
+  (the initial table is version -1). A later one of the same version is
+  ``snapshot-1`` and so on, and replaces it.
 
 Rows keep their arrival order, so the latest arrival of a key is current
 even where batches came in another order. Rows without one, such as
@@ -25,7 +26,13 @@ from hostwatch.sinks import fs
 # Folders this process wrote, which compaction may drop once superseded.
 _WRITTEN: set[str] = set()
 
-_ARRIVAL = T.StructField("_arrival", T.ArrayType(T.LongType()))
+ARRIVAL = T.StructField("_arrival", T.ArrayType(T.LongType()))
+
+
+def _snapshot_number(kind: str) -> int:
+    """0 for a version's first snapshot, 1 and so on for later ones, -1 for a delta."""
+    name, _, number = kind.partition("-")
+    return int(number or 0) if name == "snapshot" else -1
 
 
 def _arrival(updates: DataFrame, order_by) -> Column:
@@ -55,7 +62,7 @@ class KeyedTable:
 
     def _write(self, df: DataFrame, version: int, kind: str) -> None:
         folder = self._folder(version, kind)
-        arrival = F.col(_ARRIVAL.name) if _ARRIVAL.name in df.columns else F.lit(None).cast(_ARRIVAL.dataType).alias(_ARRIVAL.name)
+        arrival = F.col(ARRIVAL.name) if ARRIVAL.name in df.columns else F.lit(None).cast(ARRIVAL.dataType).alias(ARRIVAL.name)
         df.select(*self.columns, arrival).write.mode("overwrite").parquet(folder)
         _WRITTEN.add(folder)
 
@@ -73,12 +80,12 @@ class KeyedTable:
         Batches of different streams are told apart by the stream's id.
         """
         if order_by:
-            ranked = updates.withColumn(_ARRIVAL.name, _arrival(updates, order_by))
-            updates = latest_per_key(ranked, self.key, [_ARRIVAL.name], [*self.columns, _ARRIVAL.name])
+            ranked = updates.withColumn(ARRIVAL.name, _arrival(updates, order_by))
+            updates = latest_per_key(ranked, self.key, [ARRIVAL.name], [*self.columns, ARRIVAL.name])
         stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         kind = f"delta-{stream}-{int(batch_id)}" if stream else f"delta-{int(batch_id)}"
         present = self.versions()
-        covered = max((v for v, k in present if k == "snapshot"), default=-1)
+        covered = max((v for v, k in present if _snapshot_number(k) >= 0), default=-1)
         version = next((v for v, k in present if k == kind and v > covered), max([-1, *(v for v, _ in present)]) + 1)
         self._write(updates, version, kind)
 
@@ -96,9 +103,9 @@ class KeyedTable:
 
     def current(self) -> DataFrame:
         """The table now: one row per key, the latest arrival."""
-        return self._latest().select(*self.columns)
+        return self.latest().select(*self.columns)
 
-    def _latest(self) -> DataFrame:
+    def latest(self) -> DataFrame:
         """Current rows with their arrival order.
 
         All versions are one relation (``version`` and ``kind`` come from the
@@ -106,16 +113,24 @@ class KeyedTable:
         before any file is read.
         """
         present = self.versions()
-        snapshots = [v for v, k in present if k == "snapshot"]
-        full = T.StructType([*self.schema.fields, _ARRIVAL, T.StructField("version", T.IntegerType()), T.StructField("kind", T.StringType())])
+        snapshots = [(v, _snapshot_number(k), k) for v, k in present if _snapshot_number(k) >= 0]
+        full = T.StructType([*self.schema.fields, ARRIVAL, T.StructField("version", T.IntegerType()), T.StructField("kind", T.StringType())])
         rows = self.spark.read.schema(full).parquet(self.path) if present else self.spark.createDataFrame([], full)
         if snapshots:
-            floor = max(snapshots)
+            floor, _, newest = max(snapshots)
             rows = rows.where((F.col("version") > F.lit(floor))
-                              | ((F.col("version") == F.lit(floor)) & (F.col("kind") == F.lit("snapshot"))))
+                              | ((F.col("version") == F.lit(floor)) & (F.col("kind") == F.lit(newest))))
         elif self.base is not None:
             rows = rows.unionByName(self.base.select(*self.columns, F.lit(-1).alias("version")), allowMissingColumns=True)
-        return latest_per_key(rows, self.key, [_ARRIVAL.name, "version"], [*self.columns, _ARRIVAL.name])
+        return latest_per_key(rows, self.key, [ARRIVAL.name, "version"], [*self.columns, ARRIVAL.name])
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Let ``rows`` (with arrival order) stand for everything up to ``version``; batches after it still count.
+
+        What they replace stays for running readers, until a compaction.
+        """
+        number = max((_snapshot_number(k) for v, k in self.versions() if v == version), default=-1) + 1
+        self._write(rows, version, f"snapshot-{number}" if number else "snapshot")
 
     def compact(self) -> DataFrame:
         """Rewrite the table as one snapshot at the newest version, then drop what it supersedes.
@@ -128,11 +143,13 @@ class KeyedTable:
         if not present:
             return self.current()
         top = max(v for v, _ in present)
-        if (top, "snapshot") not in present:
-            self._write(self._latest(), top, "snapshot")
+        newest = max((k for v, k in present if v == top), key=_snapshot_number)
+        if _snapshot_number(newest) < 0:
+            newest = "snapshot"
+            self._write(self.latest(), top, newest)
         for v, k in present:
             folder = self._folder(v, k)
-            if (v < top or k != "snapshot") and folder in _WRITTEN:
+            if (v, k) != (top, newest) and folder in _WRITTEN:
                 fs.delete(self.spark, folder)
                 _WRITTEN.discard(folder)
         return self.current()

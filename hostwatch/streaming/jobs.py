@@ -429,6 +429,5 @@ def telemetry_service_run(spark: SparkSession, tables_dir: str, run: str | None
 
     run = run or run_folder(spark, "service")
     queries = start_service(spark, tables_dir, run, trigger=ONCE)
-    await_all(queries)
-    rows = [(q.name, len(q.recentProgress), sum(int(p["numInputRows"]) for p in q.recentProgress)) for q in queries]
+    rows = [(q.name, len(batches), sum(batches.values())) for q, batches in zip(queries, await_all(queries))]
     return spark.createDataFrame(rows, "query string, batches bigint, input_rows bigint")

@@ -11,11 +11,23 @@ import time
 from pyspark.sql import SparkSession
 
 
-def await_all(queries, poll_seconds: float = 0.5, timeout: float | None = None) -> None:
-    """Wait until every query has terminated; stop the rest and raise on the first failure."""
+def await_all(queries, poll_seconds: float = 0.5, timeout: float | None = None) -> list[dict[int, int]]:
+    """Wait until every query has terminated; stop the rest and raise on the first failure.
+
+    Returns the input rows of each batch, query by query. They are gathered
+    while waiting, because a query only remembers its latest batches.
+    """
+    queries = list(queries)
+    batches = [{} for _ in queries]
+
+    def note_progress() -> None:
+        for query, seen in zip(queries, batches):
+            seen.update({p["batchId"]: max(int(p["numInputRows"]), seen.get(p["batchId"], 0)) for p in query.recentProgress})
+
     deadline = None if timeout is None else time.monotonic() + timeout
     pending = list(queries)
     while pending:
+        note_progress()
         for q in list(pending):
             if not q.isActive:
                 pending.remove(q)
@@ -28,12 +40,14 @@ def await_all(queries, poll_seconds: float = 0.5, timeout: float | None = None)
             if deadline is not None and time.monotonic() > deadline:
                 for q in pending:
                     q.stop()
-                return
+                break
             try:
                 pending[0].awaitTermination(poll_seconds)
             except Exception:
                 # A failed query raises here; the loop above stops the rest and re-raises.
                 continue
+    note_progress()
+    return batches
 
 
 def start_service(spark: SparkSession, tables_dir: str, run: str, trigger: dict | None = None):

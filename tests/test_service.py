@@ -54,3 +54,26 @@ def test_streaming_plan_parses_once(spark, tmp_folder):
     finally:
         spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
     assert plan.count("from_json(") == 1
+
+
+def test_batches_that_a_query_has_forgotten_are_counted():
+    class Query:
+        """Remembers its latest two batches only, and ends after six."""
+
+        at = 0
+
+        @property
+        def recentProgress(self):
+            return [{"batchId": i, "numInputRows": 10} for i in range(max(self.at - 2, 0), self.at)]
+
+        @property
+        def isActive(self):
+            return self.at < 6
+
+        def exception(self):
+            return None
+
+        def awaitTermination(self, seconds):
+            self.at += 1
+
+    assert await_all([Query()]) == [{i: 10 for i in range(6)}]
