@@ -1,14 +1,16 @@
 """Score texts with a hidden Markov language model trained on the corpus.
 
-The latent states emit symbols: frequent words have one each, the others
-share one by their last two bytes, and a word is drawn within its symbol by
-its share of the corpus. So the states' parameters have a fixed size, while
-the word counts cover every word of the training texts.
+The latent states are first learnt from symbols: frequent words have one
+each, the others share one by their last two bytes. A last pass then sums,
+for every word of the training texts, how often each state emits it. These
+counts lie in a table that grows with the corpus, and are joined to the texts
+that hold the words.
 """
 
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +23,12 @@ from pyspark.sql import functions as F
 from hostwatch.session import run_folder
 from hostwatch.sources.tables import read_table
 
-# Symbols of single words and of word endings; counts of so many words travel to every task, the others are joined.
+# Symbols of single words and of word endings; what was learnt of so many words travels to every task, the rest is joined.
 OWN_SYMBOLS, ENDINGS, LOCAL_WORDS = 4096, 1024, 1 << 17
 SYMBOLS = OWN_SYMBOLS + ENDINGS
 STATES, ROUNDS = 6, 6
+# How many more uses of a word its ending counts for.
+ENDING_WEIGHT = 0.5
 # Training texts are cut into stretches of this many words; scored texts never are.
 STRETCH = 512
 _TASK_WORDS = 400_000
@@ -35,7 +39,7 @@ _END = b""
 class Model(NamedTuple):
     start: np.ndarray
     moves: np.ndarray
-    emits: np.ndarray  # symbol by state
+    emits: np.ndarray  # symbol or word by state
 
 
 def _ending(word: bytes) -> int:
@@ -57,8 +61,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows(counts)
 
 
-def _symbol_writer(words: list[bytes], logs: np.ndarray):
-    """Turn texts into symbols and the summed log-counts of their words; words not in ``words`` are listed."""
+def _symbol_writer(words: list[bytes]):
+    """Turn texts into symbols and word numbers; a text's words that aren't in ``words`` are listed and numbered after these."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = {word: i for i, word in enumerate(words)}
         symbols = np.array([i if i < OWN_SYMBOLS else _ending(word) for i, word in enumerate(words)], np.int16)
@@ -67,20 +71,17 @@ def _symbol_writer(words: list[bytes], logs: np.ndarray):
             out = []
             for text in pc.fill_null(batch.column(2), ""):
                 split = [*text.as_py().encode().lower().split(), _END]
-                at = np.array([places.get(word, -1) for word in split])
-                found = symbols[at] if len(symbols) else np.zeros(len(at), np.int16)
-                rare = Counter()
-                for i in np.flatnonzero(at < 0).tolist():
-                    found[i] = _ending(split[i])
-                    rare[split[i]] += 1
-                known = at[at >= 0]
-                out.append((row, len(split), len(known), float(logs[known].sum()), float(logs[known[known >= OWN_SYMBOLS]].sum()),
-                            found.astype("<i2").tobytes(), [{"word": w, "n": n} for w, n in rare.items()]))
+                numbers = np.fromiter(map(places.get, split, repeat(-1)), np.int32, len(split))
+                missing, rare = np.flatnonzero(numbers < 0), {}
+                listed = np.array([rare.setdefault(split[i], len(rare)) for i in missing.tolist()], np.int32)
+                found = symbols[numbers] if len(symbols) else np.zeros(len(split), np.int16)
+                found[missing] = np.array([_ending(word) for word in rare], np.int16)[listed]
+                numbers[missing] = listed + len(words)
+                out.append((row, found.astype("<i2").tobytes(), numbers.astype("<i4").tobytes(), list(rare)))
                 row += 1
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))]
-            columns = [pa.array(c, kind) for c, kind in zip(zip(*out) if out else [()] * 7, kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns],
-                                             ["id", "held_out", "row", "n_tokens", "n_local", "log_counts", "log_drawn", "symbols", "rare"])
+            kinds = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.binary())]
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*out) if out else [()] * 4, kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["id", "held_out", "row", "symbols", "numbers", "rare"])
 
     return write
 
@@ -122,8 +123,11 @@ def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
     return back
 
 
-def expected_counts(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
-    """Baum-Welch counts by state: a row for each symbol, then for moves from each state, then for starts."""
+def expected_counts(model: Model, sequences: list[np.ndarray], words: list[np.ndarray] | None = None, n_words: int = 0) -> np.ndarray:
+    """Baum-Welch counts by state: a row for each symbol, then for moves from each state, then for starts.
+
+    With ``words``, numbers below ``n_words`` in the shape of ``sequences``, rows are for these instead of symbols.
+    """
     _, active, symbols = _in_steps(sequences)
     emitted = model.emits[symbols]
     ahead = emitted.copy()
@@ -139,22 +143,34 @@ def expected_counts(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
         back[at:at + n] = onward @ model.moves.T
         moves += states[at:at + n].T @ onward
     shares = states * back
-    counts = [np.bincount(symbols, weights=shares[:, k], minlength=SYMBOLS) for k in range(len(model.start))]
+    kinds, n = (symbols, len(model.emits)) if words is None else (_in_steps(words)[2], n_words)
+    counts = [np.bincount(kinds, weights=shares[:, k], minlength=n) for k in range(len(model.start))]
     return np.concatenate([np.stack(counts, axis=1), moves * model.moves, shares[:active[0]].sum(axis=0)[None]])
 
 
-def _groups(batches: Iterator[pa.RecordBatch], column: int, stretch: int | None) -> Iterator[tuple[pa.RecordBatch, int, int, list[np.ndarray]]]:
+def _stretches(sequence: np.ndarray) -> list[np.ndarray]:
+    return [sequence[a:a + STRETCH] for a in range(0, len(sequence), STRETCH)]
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Cut batches, whose first column holds symbols, into groups of whole texts of bounded size."""
     for batch in batches:
         first, held, sequences = 0, 0, []
-        for i, raw in enumerate(batch.column(column)):
-            symbols = np.frombuffer(raw.as_py(), "<i2")
-            sequences += [symbols] if stretch is None else [symbols[a:a + stretch] for a in range(0, len(symbols), stretch)]
-            held += len(symbols)
+        for i, raw in enumerate(batch.column(0)):
+            sequences.append(np.frombuffer(raw.as_py(), "<i2"))
+            held += len(sequences[-1])
             if held >= _TASK_WORDS or i == len(batch) - 1:
-                yield batch, first, i + 1, sequences
+                yield batch.slice(first, i + 1 - first), sequences
                 first, held, sequences = i + 1, 0, []
 
 
+def _word_numbers(numbers: pa.Array, lists: pa.Array, local: int) -> list[np.ndarray]:
+    """Word numbers of several texts, with those of listed words counted on over all their ``lists``."""
+    firsts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])
+    texts = [np.frombuffer(raw.as_py(), "<i4") for raw in numbers]
+    return [np.where(text < local, text, text + first) for text, first in zip(texts, firsts.tolist())]
+
+
 def _train(symbols: DataFrame, totals: np.ndarray, states: int, rounds: int) -> Model:
     """Baum-Welch over all stretches; each round's counts are summed over the partitions."""
     draw = np.random.default_rng(7)
@@ -166,8 +182,8 @@ def _train(symbols: DataFrame, totals: np.ndarray, states: int, rounds: int) ->
     for _ in range(rounds):
         def expect(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             counts = np.zeros((SYMBOLS + states + 1, states))
-            for *_, sequences in _groups(batches, 0, STRETCH):
-                counts += expected_counts(model, sequences)
+            for _, sequences in _groups(batches):
+                counts += expected_counts(model, [part for s in sequences for part in _stretches(s)])
             used = np.flatnonzero(counts.sum(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(counts[used, k]) for k in range(states)]], ["cell", *names])
 
@@ -181,6 +197,57 @@ def _train(symbols: DataFrame, totals: np.ndarray, states: int, rounds: int) ->
     return model
 
 
+def _word_counts(model: Model, words: list[bytes]):
+    """Expected counts by state of every word in the texts, as rows to be summed."""
+    names = ["word", "n", *[f"s{k}" for k in range(len(model.start))]]
+
+    def rows(found: pa.Array, uses: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([found, pa.array(uses), *[pa.array(c.astype(np.float32)) for c in counts.T]], names)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        local = len(words)
+        uses, totals = np.zeros(local, np.int64), np.zeros((local, len(model.start)))
+        for batch, sequences in _groups(batches):
+            listed = batch.column(2).flatten()
+            numbers, n = _word_numbers(batch.column(1), batch.column(2), local), local + len(listed)
+            counts = expected_counts(model, [part for s in sequences for part in _stretches(s)], [part for s in numbers for part in _stretches(s)], n)[:n]
+            used = np.bincount(np.concatenate(numbers), minlength=n)
+            uses += used[:local]
+            totals += counts[:local]
+            yield rows(listed, used[local:], counts[local:])
+        seen = np.flatnonzero(uses)
+        yield rows(pa.array([words[i] for i in seen.tolist()], pa.binary()), uses[seen], totals[seen])
+
+    return count
+
+
+def _scorer(model: Model, counts: np.ndarray, endings: np.ndarray, scale: np.ndarray):
+    """Score texts; ``model.emits`` and ``counts`` are for the words that every task knows, ``endings`` for words never seen."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        local = len(counts)
+        for batch, sequences in _groups(batches):
+            numbers = _word_numbers(batch.column(1), batch.column(2), local)
+            place, n, *states = [np.asarray(c) for c in batch.column(2).flatten().flatten()]
+            # The listed words of a text may come in any order.
+            lengths = pc.fill_null(pc.list_value_length(batch.column(2)), 0).to_numpy(zero_copy_only=False)
+            place = place + np.repeat(np.cumsum(lengths) - lengths, lengths)
+            uses, shares = np.zeros(len(n), np.int64), np.zeros((len(n), len(scale)))
+            uses[place], shares[place] = n, np.stack(states, axis=1)
+            flat, symbols = np.concatenate(numbers), np.concatenate(sequences)
+            ending = np.zeros(len(n), np.int64)
+            ending[flat[flat >= local] - local] = symbols[flat >= local] - OWN_SYMBOLS
+            shares[uses == 0] = endings[ending[uses == 0]]
+            all_counts = np.concatenate([counts, uses])
+            chain = log_likelihoods(model._replace(emits=np.concatenate([model.emits, shares / scale])), numbers) / np.log(10)
+            starts = np.cumsum([0, *map(len, numbers[:-1])])
+            drawn = np.add.reduceat(np.log10(all_counts + 0.5)[flat], starts)
+            known = np.add.reduceat((all_counts > 0)[flat].astype(np.int64), starts)
+            yield pa.RecordBatch.from_arrays([*batch.columns[3:], pa.array([len(s) for s in numbers], pa.int64()), pa.array(known), pa.array(drawn), pa.array(drawn + chain)],
+                                             ["id", "held_out", "n_tokens", "n_known", "log_counts", "score"])
+
+    return apply
+
+
 def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
     """Train on the rows where the column ``held_out`` is false and score every row.
 
@@ -188,7 +255,8 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
     and one end), ``n_known`` (those seen in training), ``train_tokens``,
     ``base_score`` (each word on its own) and ``score`` (the hidden Markov
     model), both log10 probabilities of the whole text. Null texts are
-    empty. Words never seen in training share one count of a half.
+    empty. Words never seen in training have half a count. The last of the
+    ``rounds`` is the one that counts every word by state.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"), F.col(text_col).alias("text"))
@@ -197,44 +265,54 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
      .groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words"))
     words = spark.read.parquet(f"{folder}/words")
     size = words.agg(F.count("*").alias("kinds"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
-    top = words.orderBy(F.desc("n"), "word").limit(LOCAL_WORDS).toPandas()
-    top_words, top_counts = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.float64)
-
-    ending = F.lit(OWN_SYMBOLS) + F.crc32(F.substring("word", -2, 2)) % ENDINGS
-    drawn = words.groupBy(ending.alias("symbol")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toPandas()
-    totals, kinds = np.zeros(SYMBOLS), np.zeros(SYMBOLS)
-    totals[drawn["symbol"].to_numpy(np.int64)], kinds[drawn["symbol"].to_numpy(np.int64)] = drawn["n"], drawn["kinds"]
+    most_used = [F.desc("n"), "word"]
+    top = words.orderBy(*most_used).limit(LOCAL_WORDS).toPandas()
+    top_words, top_counts = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
+
+    ending = (F.crc32(F.substring("word", -2, 2)) % ENDINGS).cast("int")
+    drawn = words.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n")).toPandas()
+    totals = np.zeros(SYMBOLS)
+    totals[OWN_SYMBOLS + drawn["ending"].to_numpy(np.int64)] = drawn["n"]
     for i, word in enumerate(top_words[:OWN_SYMBOLS]):
         totals[i] = top_counts[i]
         totals[_ending(word)] -= top_counts[i]
-        kinds[_ending(word)] -= 1
-    # Within an ending a word has its count and a half; unseen words share another half.
-    within = np.log10(totals + 0.5 * (kinds + 1))
-    within[:OWN_SYMBOLS] = 0
-
-    (texts.mapInArrow(_symbol_writer(top_words, np.log10(top_counts + 0.5)), f"id {texts.schema['id'].dataType.simpleString()}, held_out boolean, row long, n_tokens long, "
-                      "n_local long, log_counts double, log_drawn double, symbols binary, rare array<struct<word: binary, n: long>>")
-     .write.parquet(f"{folder}/symbols"))
-    written = spark.read.parquet(f"{folder}/symbols")
-    model = _train(written.where("not held_out").select("symbols"), totals, states, rounds)
 
-    rare = written.select("row", F.explode("rare").alias("rare")).select("row", "rare.word", F.col("rare.n").alias("uses"))
-    seen = F.coalesce("n", F.lit(0))
-    looked_up = rare.join(words, "word", "left").groupBy("row").agg(
-        F.sum(F.col("uses") * F.log10(seen + 0.5)).alias("log_rare"), F.sum(F.when(seen > 0, F.col("uses")).otherwise(0)).alias("n_rare"))
+    (texts.mapInArrow(_symbol_writer(top_words), f"id {texts.schema['id'].dataType.simpleString()}, held_out boolean, row long, "
+                      "symbols binary, numbers binary, rare array<binary>").write.parquet(f"{folder}/symbols"))
+    written = spark.read.parquet(f"{folder}/symbols")
+    model = _train(written.where("not held_out").select("symbols"), totals, states, rounds - 1)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, first, last, sequences in _groups(batches, 7, None):
-            chain = log_likelihoods(model, sequences) / np.log(10) - np.array([within[s].sum() for s in sequences])
-            yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns[:7], pa.array(chain)], [*batch.schema.names[:7], "chain"])
-
-    columns = ["id", "held_out", "row", "n_tokens", "n_local", "log_counts", "log_drawn"]
-    scored = written.select(*columns, "symbols").mapInArrow(apply, ", ".join(f"{c} {written.schema[c].dataType.simpleString()}" for c in columns) + ", chain double")
-    rest = F.coalesce("log_rare", F.lit(0.0))
-    mass = float(np.log10(size["tokens"] + 0.5 * (size["kinds"] + 1)))
-    return scored.join(looked_up, "row", "left").select(
-        "id", "held_out", "n_tokens", (F.col("n_local") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(size["tokens"]).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + rest - F.col("n_tokens") * mass).alias("base_score"), (F.col("chain") + F.col("log_drawn") + rest).alias("score"))
+    names = [f"s{k}" for k in range(states)]
+    (written.where("not held_out").select("symbols", "numbers", "rare")
+     .mapInArrow(_word_counts(model, top_words), "word binary, n long, " + ", ".join(f"{name} float" for name in names))
+     .groupBy("word").agg(*[F.sum(c).alias(c) for c in ["n", *names]]).write.parquet(f"{folder}/states"))
+    counted = spark.read.parquet(f"{folder}/states").withColumn("ending", ending)
+
+    # Which states a word comes from, as far as its ending tells. Frequent words say little about the others.
+    common = int(top_counts[OWN_SYMBOLS - 1]) if len(top_counts) >= OWN_SYMBOLS else 1 << 62
+    by_ending = counted.where(F.col("n") <= common).groupBy("ending").agg(*[F.sum(c).alias(c) for c in names]).toPandas()
+    endings = np.zeros((ENDINGS, states))
+    endings[by_ending["ending"].to_numpy(np.int64)] = by_ending[names].to_numpy()
+    endings += (endings.sum(axis=0) + 1) / (endings.sum() + states)
+    endings /= endings.sum(axis=1, keepdims=True)
+    priors = spark.createDataFrame([(i, *row) for i, row in enumerate(endings.tolist())], "ending int, " + ", ".join(f"p{k} double" for k in range(states)))
+    # One row per ending, so its size is fixed.
+    shares = counted.join(F.broadcast(priors), "ending").select(
+        "word", "n", *[((F.col(f"s{k}") + ENDING_WEIGHT * F.col(f"p{k}")) / (F.col("n") + ENDING_WEIGHT)).cast("float").alias(f"s{k}") for k in range(states)])
+    # A state emits each word by its share of the word's count, and the unseen words of each ending by half a count.
+    mass = shares.agg(*[F.coalesce(F.sum((F.col("n") + 0.5) * F.col(c)), F.lit(0.0)).alias(c) for c in names]).first()
+    scale = np.array(mass) + 0.5 * endings.sum(axis=0)
+    known = shares.orderBy(*most_used).limit(LOCAL_WORDS).select(*names).toPandas().to_numpy(np.float64).reshape(-1, states)
+
+    listed = written.select("row", F.posexplode("rare").alias("place", "word"))
+    found = F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), *[F.coalesce(c, F.lit(0).cast("float")).alias(c) for c in names])
+    looked_up = listed.join(shares, "word", "left").groupBy("row").agg(F.collect_list(found).alias("found"))
+    scored = written.join(looked_up, "row", "left").select("symbols", "numbers", "found", "id", "held_out").mapInArrow(
+        _scorer(model._replace(emits=known / scale), top_counts, endings, scale),
+        f"id {texts.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, log_counts double, score double")
+    each = float(np.log10(size["tokens"] + 0.5 * (size["kinds"] + 1)))
+    return scored.select("id", "held_out", "n_tokens", "n_known", F.lit(size["tokens"]).cast("long").alias("train_tokens"),
+                         (F.col("log_counts") - F.col("n_tokens") * each).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
