@@ -8,6 +8,7 @@ import os
 from hostwatch import schemas
 from hostwatch.operators import decode as D
 from hostwatch.sinks.archive import read_archive, stream_archive
+from hostwatch.sinks.console import stream_console
 from hostwatch.streaming import jobs
 
 
@@ -98,6 +99,19 @@ def test_archive_restart_neither_loses_nor_doubles(spark, tmp_folder):
     assert "hostname=__HIVE_DEFAULT_PARTITION__" in os.listdir(out)
 
 
+def test_console_gets_only_the_rows_it_prints(spark, tmp_folder, capfd):
+    spark.range(20000).selectExpr("id", "repeat(sha2(string(id), 256), 10) AS text").write.parquet(f"{tmp_folder}/in")
+    stream = spark.readStream.schema("id long, text string").parquet(f"{tmp_folder}/in")
+    conf = spark.sparkContext._jsc.sc().conf()
+    conf.set("spark.driver.maxResultSize", "1m")
+    try:
+        stream_console(stream, rows=5, trigger={"availableNow": True}).awaitTermination()
+        stream_console(stream.groupBy("id").count(), "update", rows=5, trigger={"availableNow": True}).awaitTermination()
+    finally:
+        conf.remove("spark.driver.maxResultSize")
+    assert capfd.readouterr().out.count("only showing top 5 rows") == 2
+
+
 def test_one_batch_stream_equals_batch(spark, data_dir):
     from hostwatch.plans import tables
 
