@@ -32,3 +32,8 @@ def test_archive_scan_prunes_partitions(spark, data_dir, tmp_folder):
     filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert filters and "localhost.localdomain" in filters[0] and "202604" in filters[0]
     assert all(r.month == "202604" for r in df.collect())
+
+
+def test_compacted_archive_is_read_without_regular_expressions(spark, data_dir):
+    plan = _plan(archives.metrics_archive_compaction(spark, f"{data_dir}/sf0.001"))
+    assert "file_path" in plan and "regexp" not in plan
