@@ -46,6 +46,19 @@ def _ending(word: bytes) -> int:
     return OWN_SYMBOLS + zlib.crc32(word[-2:]) % ENDINGS
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones and so on: the high ones are mostly zero and compress well."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(raw: bytes) -> np.ndarray:
+    return np.frombuffer(raw, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
+def _from_symbols(raw: bytes) -> np.ndarray:
+    return np.frombuffer(raw, "<i2")
+
+
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows(counts: Counter) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
@@ -77,7 +90,7 @@ def _symbol_writer(words: list[bytes]):
                 found = symbols[numbers] if len(symbols) else np.zeros(len(split), np.int16)
                 found[missing] = np.array([_ending(word) for word in rare], np.int16)[listed]
                 numbers[missing] = listed + len(words)
-                out.append((row, found.astype("<i2").tobytes(), numbers.astype("<i4").tobytes(), list(rare)))
+                out.append((row, found.astype("<i2").tobytes(), _planes(numbers), list(rare)))
                 row += 1
             kinds = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.binary())]
             columns = [pa.array(c, kind) for c, kind in zip(zip(*out) if out else [()] * 4, kinds)]
@@ -152,22 +165,21 @@ def _stretches(sequence: np.ndarray) -> list[np.ndarray]:
     return [sequence[a:a + STRETCH] for a in range(0, len(sequence), STRETCH)]
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Cut batches, whose first column holds symbols, into groups of whole texts of bounded size."""
+def _groups(batches: Iterator[pa.RecordBatch], read=_from_symbols) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Cut batches, whose first column holds symbols or word numbers, into groups of whole texts of bounded size."""
     for batch in batches:
         first, held, sequences = 0, 0, []
         for i, raw in enumerate(batch.column(0)):
-            sequences.append(np.frombuffer(raw.as_py(), "<i2"))
+            sequences.append(read(raw.as_py()))
             held += len(sequences[-1])
             if held >= _TASK_WORDS or i == len(batch) - 1:
                 yield batch.slice(first, i + 1 - first), sequences
                 first, held, sequences = i + 1, 0, []
 
 
-def _word_numbers(numbers: pa.Array, lists: pa.Array, local: int) -> list[np.ndarray]:
+def _word_numbers(texts: list[np.ndarray], lists: pa.Array, local: int) -> list[np.ndarray]:
     """Word numbers of several texts, with those of listed words counted on over all their ``lists``."""
     firsts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])
-    texts = [np.frombuffer(raw.as_py(), "<i4") for raw in numbers]
     return [np.where(text < local, text, text + first) for text, first in zip(texts, firsts.tolist())]
 
 
@@ -209,7 +221,7 @@ def _word_counts(model: Model, words: list[bytes]):
         uses, totals = np.zeros(local, np.int64), np.zeros((local, len(model.start)))
         for batch, sequences in _groups(batches):
             listed = batch.column(2).flatten()
-            numbers, n = _word_numbers(batch.column(1), batch.column(2), local), local + len(listed)
+            numbers, n = _word_numbers([_from_planes(raw.as_py()) for raw in batch.column(1)], batch.column(2), local), local + len(listed)
             counts = expected_counts(model, [part for s in sequences for part in _stretches(s)], [part for s in numbers for part in _stretches(s)], n)[:n]
             used = np.bincount(np.concatenate(numbers), minlength=n)
             uses += used[:local]
@@ -221,33 +233,48 @@ def _word_counts(model: Model, words: list[bytes]):
     return count
 
 
-def _scorer(model: Model, counts: np.ndarray, endings: np.ndarray, scale: np.ndarray):
-    """Score texts; ``model.emits`` and ``counts`` are for the words that every task knows, ``endings`` for words never seen."""
+def _scorer(model: Model, counts: np.ndarray, scale: np.ndarray):
+    """Score texts; ``model.emits`` and ``counts`` are for the words that every task knows."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = len(counts)
-        for batch, sequences in _groups(batches):
-            numbers = _word_numbers(batch.column(1), batch.column(2), local)
-            place, n, *states = [np.asarray(c) for c in batch.column(2).flatten().flatten()]
+        for batch, texts in _groups(batches, _from_planes):
+            numbers = _word_numbers(texts, batch.column(1), local)
+            place, n, *states = [np.asarray(c) for c in batch.column(1).flatten().flatten()]
             # The listed words of a text may come in any order.
-            lengths = pc.fill_null(pc.list_value_length(batch.column(2)), 0).to_numpy(zero_copy_only=False)
+            lengths = pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
             place = place + np.repeat(np.cumsum(lengths) - lengths, lengths)
             uses, shares = np.zeros(len(n), np.int64), np.zeros((len(n), len(scale)))
             uses[place], shares[place] = n, np.stack(states, axis=1)
-            flat, symbols = np.concatenate(numbers), np.concatenate(sequences)
-            ending = np.zeros(len(n), np.int64)
-            ending[flat[flat >= local] - local] = symbols[flat >= local] - OWN_SYMBOLS
-            shares[uses == 0] = endings[ending[uses == 0]]
-            all_counts = np.concatenate([counts, uses])
+            flat, all_counts = np.concatenate(numbers), np.concatenate([counts, uses])
             chain = log_likelihoods(model._replace(emits=np.concatenate([model.emits, shares / scale])), numbers) / np.log(10)
             starts = np.cumsum([0, *map(len, numbers[:-1])])
             drawn = np.add.reduceat(np.log10(all_counts + 0.5)[flat], starts)
             known = np.add.reduceat((all_counts > 0)[flat].astype(np.int64), starts)
-            yield pa.RecordBatch.from_arrays([*batch.columns[3:], pa.array([len(s) for s in numbers], pa.int64()), pa.array(known), pa.array(drawn), pa.array(drawn + chain)],
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array([len(s) for s in numbers], pa.int64()), pa.array(known), pa.array(drawn), pa.array(drawn + chain)],
                                              ["id", "held_out", "n_tokens", "n_known", "log_counts", "score"])
 
     return apply
 
 
+def _most_used(words: DataFrame) -> list[tuple[int, bytes]]:
+    """Up to ``LOCAL_WORDS`` words by use, with their counts; equal counts are kept together beyond ``OWN_SYMBOLS`` words.
+
+    The counts are looked at first: a sort with a limit would send the driver that many words from every partition.
+    """
+    # N words in all have fewer than sqrt(2 * N) different counts.
+    kinds = sorted(((r["n"], r["kinds"]) for r in words.groupBy("n").agg(F.count("*").alias("kinds")).collect()), reverse=True)
+    held, least = 0, None
+    for n, more in kinds:
+        if held + more > LOCAL_WORDS:
+            break
+        held, least = held + more, n
+    found = [] if least is None else words.where(F.col("n") >= least).select("n", "word").collect()
+    if held < OWN_SYMBOLS and held < sum(more for _, more in kinds):
+        # Few partitions, since each sends as many words as are missing.
+        found += words.where(F.col("n") == n).select("n", "word").coalesce(8).orderBy("word").limit(OWN_SYMBOLS - held).collect()
+    return sorted(((r["n"], bytes(r["word"])) for r in found), key=lambda r: (-r[0], r[1]))
+
+
 def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
     """Train on the rows where the column ``held_out`` is false and score every row.
 
@@ -265,9 +292,8 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
      .groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words"))
     words = spark.read.parquet(f"{folder}/words")
     size = words.agg(F.count("*").alias("kinds"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
-    most_used = [F.desc("n"), "word"]
-    top = words.orderBy(*most_used).limit(LOCAL_WORDS).toPandas()
-    top_words, top_counts = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
+    top = _most_used(words)
+    top_words, top_counts = [word for _, word in top], np.array([n for n, _ in top], np.int64)
 
     ending = (F.crc32(F.substring("word", -2, 2)) % ENDINGS).cast("int")
     drawn = words.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n")).toPandas()
@@ -278,7 +304,7 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
         totals[_ending(word)] -= top_counts[i]
 
     (texts.mapInArrow(_symbol_writer(top_words), f"id {texts.schema['id'].dataType.simpleString()}, held_out boolean, row long, "
-                      "symbols binary, numbers binary, rare array<binary>").write.parquet(f"{folder}/symbols"))
+                      "symbols binary, numbers binary, rare array<binary>").write.option("compression", "zstd").parquet(f"{folder}/symbols"))
     written = spark.read.parquet(f"{folder}/symbols")
     model = _train(written.where("not held_out").select("symbols"), totals, states, rounds - 1)
 
@@ -302,13 +328,19 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
     # A state emits each word by its share of the word's count, and the unseen words of each ending by half a count.
     mass = shares.agg(*[F.coalesce(F.sum((F.col("n") + 0.5) * F.col(c)), F.lit(0.0)).alias(c) for c in names]).first()
     scale = np.array(mass) + 0.5 * endings.sum(axis=0)
-    known = shares.orderBy(*most_used).limit(LOCAL_WORDS).select(*names).toPandas().to_numpy(np.float64).reshape(-1, states)
+    # The same words as in ``top``, which ends with the last word of its lowest count.
+    least, last = top[-1] if top else (0, b"")
+    chosen = (F.col("n") > least) | ((F.col("n") == least) & (F.col("word") <= F.lit(last)))
+    known = sorted(shares.where(chosen).select("n", "word", *names).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
+    known = np.array([r[2:] for r in known], np.float64).reshape(-1, states)
 
     listed = written.select("row", F.posexplode("rare").alias("place", "word"))
-    found = F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), *[F.coalesce(c, F.lit(0).cast("float")).alias(c) for c in names])
-    looked_up = listed.join(shares, "word", "left").groupBy("row").agg(F.collect_list(found).alias("found"))
-    scored = written.join(looked_up, "row", "left").select("symbols", "numbers", "found", "id", "held_out").mapInArrow(
-        _scorer(model._replace(emits=known / scale), top_counts, endings, scale),
+    # Words never seen come from the states that their ending tells.
+    found = F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), *[F.coalesce(f"s{k}", F.col(f"p{k}").cast("float")).alias(f"s{k}") for k in range(states)])
+    looked_up = (listed.join(shares, "word", "left").withColumn("ending", ending).join(F.broadcast(priors), "ending")
+                 .groupBy("row").agg(F.collect_list(found).alias("found")))
+    scored = written.join(looked_up, "row", "left").select("numbers", "found", "id", "held_out").mapInArrow(
+        _scorer(model._replace(emits=known / scale), top_counts, scale),
         f"id {texts.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, log_counts double, score double")
     each = float(np.log10(size["tokens"] + 0.5 * (size["kinds"] + 1)))
     return scored.select("id", "held_out", "n_tokens", "n_known", F.lit(size["tokens"]).cast("long").alias("train_tokens"),
