@@ -32,6 +32,10 @@ ENDING_WEIGHT = 0.5
 # Training texts are cut into stretches of this many words; scored texts never are.
 STRETCH = 512
 _TASK_WORDS = 400_000
+# The states' shares of a word's uses travel packed, several to a long, as most of what is shuffled are such shares. Their
+# fourth roots are rounded, which keeps very small shares apart: they decide what a word costs in a text of another kind.
+_SHARE_BITS, _SHARES = 21, 3
+_WHOLE = (1 << _SHARE_BITS) - 1
 # The end of a text is a word of its own, which no text can hold.
 _END = b""
 
@@ -55,8 +59,24 @@ def _from_planes(raw: bytes) -> np.ndarray:
     return np.frombuffer(raw, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
-def _from_symbols(raw: bytes) -> np.ndarray:
-    return np.frombuffer(raw, "<i2")
+def _pack(shares: np.ndarray) -> list[np.ndarray]:
+    """Shares between 0 and 1, a row for each word, as columns of longs."""
+    whole = np.rint(np.sqrt(np.sqrt(shares)) * _WHOLE).astype(np.int64)
+    return [sum(whole[:, k] << _SHARE_BITS * i for i, k in enumerate(range(first, min(first + _SHARES, whole.shape[1]))))
+            for first in range(0, whole.shape[1], _SHARES)]
+
+
+def _unpack(packed: list[np.ndarray], states: int) -> np.ndarray:
+    return np.stack([((packed[k // _SHARES] >> _SHARE_BITS * (k % _SHARES) & _WHOLE) / _WHOLE) ** 4 for k in range(states)], axis=1)
+
+
+def _packed_names(states: int) -> list[str]:
+    return [f"shares{i}" for i in range(-(-states // _SHARES))]
+
+
+def _share(k: int):
+    """The share of state ``k``, from the packed columns."""
+    return F.pow(F.shiftright(f"shares{k // _SHARES}", _SHARE_BITS * (k % _SHARES)).bitwiseAND(F.lit(_WHOLE)) / _WHOLE, F.lit(4))
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,11 +94,10 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows(counts)
 
 
-def _symbol_writer(words: list[bytes]):
-    """Turn texts into symbols and word numbers; a text's words that aren't in ``words`` are listed and numbered after these."""
+def _number_writer(words: list[bytes]):
+    """Turn texts into word numbers; a text's words that aren't in ``words`` are listed, with their endings, and numbered after these."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = {word: i for i, word in enumerate(words)}
-        symbols = np.array([i if i < OWN_SYMBOLS else _ending(word) for i, word in enumerate(words)], np.int16)
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             out = []
@@ -86,15 +105,12 @@ def _symbol_writer(words: list[bytes]):
                 split = [*text.as_py().encode().lower().split(), _END]
                 numbers = np.fromiter(map(places.get, split, repeat(-1)), np.int32, len(split))
                 missing, rare = np.flatnonzero(numbers < 0), {}
-                listed = np.array([rare.setdefault(split[i], len(rare)) for i in missing.tolist()], np.int32)
-                found = symbols[numbers] if len(symbols) else np.zeros(len(split), np.int16)
-                found[missing] = np.array([_ending(word) for word in rare], np.int16)[listed]
-                numbers[missing] = listed + len(words)
-                out.append((row, found.astype("<i2").tobytes(), _planes(numbers), list(rare)))
+                numbers[missing] = [len(words) + rare.setdefault(split[i], len(rare)) for i in missing.tolist()]
+                out.append((row, _planes(numbers), np.array([_ending(word) for word in rare], "<i2").tobytes(), list(rare)))
                 row += 1
             kinds = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.binary())]
             columns = [pa.array(c, kind) for c, kind in zip(zip(*out) if out else [()] * 4, kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["id", "held_out", "row", "symbols", "numbers", "rare"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["id", "held_out", "row", "numbers", "endings", "rare"])
 
     return write
 
@@ -104,9 +120,12 @@ def _in_steps(sequences: list[np.ndarray]) -> tuple[np.ndarray, list[int], np.nd
     lengths = np.array([len(s) for s in sequences])
     order = np.argsort(-lengths, kind="stable")
     flat = np.concatenate([sequences[i] for i in order])
-    step = np.arange(len(flat)) - np.repeat(np.cumsum(lengths[order]) - lengths[order], lengths[order])
+    lengths = lengths[order]
+    step = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     active = np.bincount(step)
-    return order, active.tolist(), flat[np.argsort(step, kind="stable")]
+    laid = np.empty_like(flat)
+    laid[(np.cumsum(active) - active)[step] + np.repeat(np.arange(len(lengths)), lengths)] = flat
+    return order, active.tolist(), laid
 
 
 def _forward(model: Model, active: list[int], emitted: np.ndarray) -> np.ndarray:
@@ -165,26 +184,27 @@ def _stretches(sequence: np.ndarray) -> list[np.ndarray]:
     return [sequence[a:a + STRETCH] for a in range(0, len(sequence), STRETCH)]
 
 
-def _groups(batches: Iterator[pa.RecordBatch], read=_from_symbols) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Cut batches, whose first column holds symbols or word numbers, into groups of whole texts of bounded size."""
+def _groups(batches: Iterator[pa.RecordBatch], local: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray, np.ndarray]]:
+    """Cut batches, whose first columns are ``numbers`` and ``endings``, into groups of whole texts of bounded size.
+
+    Comes with the texts' word numbers, where listed words are counted on over the group, where each text's listed
+    words begin, and the symbols of all of them.
+    """
     for batch in batches:
-        first, held, sequences = 0, 0, []
-        for i, raw in enumerate(batch.column(0)):
-            sequences.append(read(raw.as_py()))
-            held += len(sequences[-1])
+        first, held, texts, endings, begins = 0, 0, [], [], [0]
+        for i, (raw, listed) in enumerate(zip(batch.column(0), batch.column(1))):
+            text = _from_planes(raw.as_py())
+            texts.append(np.where(text < local, text, text + begins[-1]))
+            endings.append(np.frombuffer(listed.as_py(), "<i2"))
+            begins.append(begins[-1] + len(endings[-1]))
+            held += len(text)
             if held >= _TASK_WORDS or i == len(batch) - 1:
-                yield batch.slice(first, i + 1 - first), sequences
-                first, held, sequences = i + 1, 0, []
+                yield batch.slice(first, i + 1 - first), texts, np.array(begins[:-1]), np.concatenate(endings)
+                first, held, texts, endings, begins = i + 1, 0, [], [], [0]
 
 
-def _word_numbers(texts: list[np.ndarray], lists: pa.Array, local: int) -> list[np.ndarray]:
-    """Word numbers of several texts, with those of listed words counted on over all their ``lists``."""
-    firsts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])
-    return [np.where(text < local, text, text + first) for text, first in zip(texts, firsts.tolist())]
-
-
-def _train(symbols: DataFrame, totals: np.ndarray, states: int, rounds: int) -> Model:
-    """Baum-Welch over all stretches; each round's counts are summed over the partitions."""
+def _train(texts: DataFrame, symbols: np.ndarray, totals: np.ndarray, states: int, rounds: int) -> Model:
+    """Baum-Welch over all stretches; each round's counts are summed over the partitions. ``symbols`` are those of the words every task knows."""
     draw = np.random.default_rng(7)
     share = (totals + 0.5) / (totals + 0.5).sum()
     emits = share[:, None] * np.exp(draw.normal(0, 1, (SYMBOLS, states)))
@@ -194,12 +214,13 @@ def _train(symbols: DataFrame, totals: np.ndarray, states: int, rounds: int) ->
     for _ in range(rounds):
         def expect(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             counts = np.zeros((SYMBOLS + states + 1, states))
-            for _, sequences in _groups(batches):
-                counts += expected_counts(model, [part for s in sequences for part in _stretches(s)])
+            for _, numbers, _, listed in _groups(batches, len(symbols)):
+                kinds = np.concatenate([symbols, listed])
+                counts += expected_counts(model, [part for text in numbers for part in _stretches(kinds[text])])
             used = np.flatnonzero(counts.sum(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(counts[used, k]) for k in range(states)]], ["cell", *names])
 
-        summed = (symbols.mapInArrow(expect, "cell long, " + ", ".join(f"{n} double" for n in names))
+        summed = (texts.mapInArrow(expect, "cell long, " + ", ".join(f"{n} double" for n in names))
                   .groupBy("cell").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
         counts = np.zeros((SYMBOLS + states + 1, states))
         counts[summed["cell"].to_numpy(np.int64)] = summed[names].to_numpy()
@@ -209,48 +230,57 @@ def _train(symbols: DataFrame, totals: np.ndarray, states: int, rounds: int) ->
     return model
 
 
-def _word_counts(model: Model, words: list[bytes]):
-    """Expected counts by state of every word in the texts, as rows to be summed."""
-    names = ["word", "n", *[f"s{k}" for k in range(len(model.start))]]
+def _word_counts(model: Model, words: list[bytes], symbols: np.ndarray):
+    """How often every word is used in the texts and by which states, as rows to be summed.
 
-    def rows(found: pa.Array, uses: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([found, pa.array(uses), *[pa.array(c.astype(np.float32)) for c in counts.T]], names)
+    The words that every task knows come with their ``counts`` by state, all others with packed shares.
+    """
+    states = len(model.start)
+    packed = _packed_names(states)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = len(words)
         uses, totals = np.zeros(local, np.int64), np.zeros((local, len(model.start)))
-        for batch, sequences in _groups(batches):
-            listed = batch.column(2).flatten()
-            numbers, n = _word_numbers([_from_planes(raw.as_py()) for raw in batch.column(1)], batch.column(2), local), local + len(listed)
-            counts = expected_counts(model, [part for s in sequences for part in _stretches(s)], [part for s in numbers for part in _stretches(s)], n)[:n]
+        for batch, numbers, _, listed in _groups(batches, local):
+            kinds, n = np.concatenate([symbols, listed]), local + len(listed)
+            counts = expected_counts(model, [part for text in numbers for part in _stretches(kinds[text])], [part for text in numbers for part in _stretches(text)], n)[:n]
             used = np.bincount(np.concatenate(numbers), minlength=n)
             uses += used[:local]
             totals += counts[:local]
-            yield rows(listed, used[local:], counts[local:])
+            shares = _pack(counts[local:] / used[local:, None])
+            yield pa.RecordBatch.from_arrays([batch.column(2).flatten(), pa.array(used[local:]), *map(pa.array, shares), pa.nulls(len(listed), pa.list_(pa.float32()))],
+                                             ["word", "n", *packed, "counts"])
         seen = np.flatnonzero(uses)
-        yield rows(pa.array([words[i] for i in seen.tolist()], pa.binary()), uses[seen], totals[seen])
+        by_state = pa.ListArray.from_arrays(pa.array(np.arange(len(seen) + 1) * states, pa.int32()), pa.array(totals[seen].astype(np.float32).ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array([words[i] for i in seen.tolist()], pa.binary()), pa.array(uses[seen]), *[pa.nulls(len(seen), pa.int64()) for _ in packed], by_state],
+                                         ["word", "n", *packed, "counts"])
 
     return count
 
 
-def _scorer(model: Model, counts: np.ndarray, scale: np.ndarray):
+def _smoothed(shares: np.ndarray, uses: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """Which states words come from, by their own uses and what their ending tells; words never seen have only that."""
+    return (uses[:, None] * shares + ENDING_WEIGHT * endings) / (uses[:, None] + ENDING_WEIGHT)
+
+
+def _scorer(model: Model, counts: np.ndarray, scale: np.ndarray, endings: np.ndarray):
     """Score texts; ``model.emits`` and ``counts`` are for the words that every task knows."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = len(counts)
-        for batch, texts in _groups(batches, _from_planes):
-            numbers = _word_numbers(texts, batch.column(1), local)
-            place, n, *states = [np.asarray(c) for c in batch.column(1).flatten().flatten()]
-            # The listed words of a text may come in any order.
-            lengths = pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
-            place = place + np.repeat(np.cumsum(lengths) - lengths, lengths)
-            uses, shares = np.zeros(len(n), np.int64), np.zeros((len(n), len(scale)))
-            uses[place], shares[place] = n, np.stack(states, axis=1)
+        local, states = len(counts), len(scale)
+        for batch, numbers, begins, listed in _groups(batches, local):
+            # Only listed words that were seen in training were found, in any order.
+            found = pc.fill_null(pc.list_value_length(batch.column(2)), 0).to_numpy(zero_copy_only=False)
+            place, n, *packed = [c.flatten().to_numpy(zero_copy_only=False) for c in batch.columns[2:-2]]
+            place = place + np.repeat(begins, found)
+            uses, shares = np.zeros(len(listed), np.int64), np.zeros((len(listed), states))
+            uses[place], shares[place] = n, _unpack(packed, states)
+            emits = _smoothed(shares, uses, endings[listed - OWN_SYMBOLS]) / scale
             flat, all_counts = np.concatenate(numbers), np.concatenate([counts, uses])
-            chain = log_likelihoods(model._replace(emits=np.concatenate([model.emits, shares / scale])), numbers) / np.log(10)
+            chain = log_likelihoods(model._replace(emits=np.concatenate([model.emits, emits])), numbers) / np.log(10)
             starts = np.cumsum([0, *map(len, numbers[:-1])])
             drawn = np.add.reduceat(np.log10(all_counts + 0.5)[flat], starts)
             known = np.add.reduceat((all_counts > 0)[flat].astype(np.int64), starts)
-            yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array([len(s) for s in numbers], pa.int64()), pa.array(known), pa.array(drawn), pa.array(drawn + chain)],
+            yield pa.RecordBatch.from_arrays([*batch.columns[-2:], pa.array([len(text) for text in numbers], pa.int64()), pa.array(known), pa.array(drawn), pa.array(drawn + chain)],
                                              ["id", "held_out", "n_tokens", "n_known", "log_counts", "score"])
 
     return apply
@@ -303,44 +333,49 @@ def score(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "te
         totals[i] = top_counts[i]
         totals[_ending(word)] -= top_counts[i]
 
-    (texts.mapInArrow(_symbol_writer(top_words), f"id {texts.schema['id'].dataType.simpleString()}, held_out boolean, row long, "
-                      "symbols binary, numbers binary, rare array<binary>").write.option("compression", "zstd").parquet(f"{folder}/symbols"))
-    written = spark.read.parquet(f"{folder}/symbols")
-    model = _train(written.where("not held_out").select("symbols"), totals, states, rounds - 1)
-
-    names = [f"s{k}" for k in range(states)]
-    (written.where("not held_out").select("symbols", "numbers", "rare")
-     .mapInArrow(_word_counts(model, top_words), "word binary, n long, " + ", ".join(f"{name} float" for name in names))
-     .groupBy("word").agg(*[F.sum(c).alias(c) for c in ["n", *names]]).write.parquet(f"{folder}/states"))
-    counted = spark.read.parquet(f"{folder}/states").withColumn("ending", ending)
+    (texts.mapInArrow(_number_writer(top_words), f"id {texts.schema['id'].dataType.simpleString()}, held_out boolean, row long, "
+                      "numbers binary, endings binary, rare array<binary>").write.option("compression", "zstd").parquet(f"{folder}/numbers"))
+    written = spark.read.parquet(f"{folder}/numbers")
+    training = written.where("not held_out")
+    top_endings = np.array([_ending(word) for word in top_words], np.int16)
+    symbols = np.where(np.arange(len(top)) < OWN_SYMBOLS, np.arange(len(top)), top_endings).astype(np.int16)
+    model = _train(training.select("numbers", "endings"), symbols, totals, states, rounds - 1)
+
+    packed = _packed_names(states)
+    uses = [F.coalesce(F.col("counts")[k], F.col("n") * _share(k)) for k in range(states)]
+    # Rows are summed after the shuffle: sums by state take twice the room of packed shares, and tasks seldom share a rare word.
+    summed = (training.select("numbers", "endings", "rare")
+              .mapInArrow(_word_counts(model, top_words, symbols), "word binary, n long, " + ", ".join(f"{name} long" for name in packed) + ", counts array<float>")
+              .repartition("word").groupBy("word").agg(F.sum("n").alias("n"), F.bool_or(F.col("counts").isNotNull()).alias("local"), *[F.sum(c).alias(f"s{k}") for k, c in enumerate(uses)]))
+    whole = [F.shiftleft(F.rint(F.sqrt(F.sqrt(F.col(f"s{k}") / F.col("n"))) * _WHOLE).cast("long"), _SHARE_BITS * (k % _SHARES)) for k in range(states)]
+    (summed.select("word", "n", *[sum(whole[i * _SHARES + 1:(i + 1) * _SHARES], whole[i * _SHARES]).alias(name) for i, name in enumerate(packed)],
+                   F.when(F.col("local"), F.array(*[f"s{k}" for k in range(states)])).alias("counts"))
+     .write.option("compression", "zstd").parquet(f"{folder}/states"))
+    counted = spark.read.parquet(f"{folder}/states")
 
     # Which states a word comes from, as far as its ending tells. Frequent words say little about the others.
     common = int(top_counts[OWN_SYMBOLS - 1]) if len(top_counts) >= OWN_SYMBOLS else 1 << 62
-    by_ending = counted.where(F.col("n") <= common).groupBy("ending").agg(*[F.sum(c).alias(c) for c in names]).toPandas()
-    endings = np.zeros((ENDINGS, states))
-    endings[by_ending["ending"].to_numpy(np.int64)] = by_ending[names].to_numpy()
-    endings += (endings.sum(axis=0) + 1) / (endings.sum() + states)
+    # A state emits each word by its share of the word's count and half a use.
+    weight = (F.col("n") + 0.5) / (F.col("n") + ENDING_WEIGHT)
+    by_ending = counted.groupBy(ending.alias("ending")).agg(
+        *[F.sum(F.when(F.col("n") <= common, c).otherwise(0.0)) for c in uses], *[F.sum(weight * c) for c in uses], F.sum(weight * ENDING_WEIGHT)).toPandas()
+    sums = np.zeros((ENDINGS, 2 * states + 1))
+    sums[by_ending["ending"].to_numpy(np.int64)] = by_ending.iloc[:, 1:].to_numpy()
+    endings = sums[:, :states]
+    endings = endings + (endings.sum(axis=0) + 1) / (endings.sum() + states)
     endings /= endings.sum(axis=1, keepdims=True)
-    priors = spark.createDataFrame([(i, *row) for i, row in enumerate(endings.tolist())], "ending int, " + ", ".join(f"p{k} double" for k in range(states)))
-    # One row per ending, so its size is fixed.
-    shares = counted.join(F.broadcast(priors), "ending").select(
-        "word", "n", *[((F.col(f"s{k}") + ENDING_WEIGHT * F.col(f"p{k}")) / (F.col("n") + ENDING_WEIGHT)).cast("float").alias(f"s{k}") for k in range(states)])
-    # A state emits each word by its share of the word's count, and the unseen words of each ending by half a count.
-    mass = shares.agg(*[F.coalesce(F.sum((F.col("n") + 0.5) * F.col(c)), F.lit(0.0)).alias(c) for c in names]).first()
-    scale = np.array(mass) + 0.5 * endings.sum(axis=0)
-    # The same words as in ``top``, which ends with the last word of its lowest count.
-    least, last = top[-1] if top else (0, b"")
-    chosen = (F.col("n") > least) | ((F.col("n") == least) & (F.col("word") <= F.lit(last)))
-    known = sorted(shares.where(chosen).select("n", "word", *names).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
-    known = np.array([r[2:] for r in known], np.float64).reshape(-1, states)
-
-    listed = written.select("row", F.posexplode("rare").alias("place", "word"))
-    # Words never seen come from the states that their ending tells.
-    found = F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), *[F.coalesce(f"s{k}", F.col(f"p{k}").cast("float")).alias(f"s{k}") for k in range(states)])
-    looked_up = (listed.join(shares, "word", "left").withColumn("ending", ending).join(F.broadcast(priors), "ending")
-                 .groupBy("row").agg(F.collect_list(found).alias("found")))
-    scored = written.join(looked_up, "row", "left").select("numbers", "found", "id", "held_out").mapInArrow(
-        _scorer(model._replace(emits=known / scale), top_counts, scale),
+    # The unseen words of each ending have half a use too.
+    scale = sums[:, states:-1].sum(axis=0) + sums[:, -1] @ endings + 0.5 * endings.sum(axis=0)
+    # The same words as in ``top``, in the same order.
+    known = sorted(counted.where("counts is not null").select("n", "word", "counts").collect(), key=lambda r: (-r["n"], bytes(r["word"])))
+    known = np.array([r["counts"] for r in known], np.float64).reshape(-1, states) / top_counts[:, None]
+    known = _smoothed(known, top_counts, endings[top_endings - OWN_SYMBOLS])
+
+    # The lists of one row are in the same order.
+    looked_up = (written.select("row", F.posexplode("rare").alias("place", "word")).join(counted.where("counts is null"), "word")
+                 .groupBy("row").agg(*[F.collect_list(c).alias(c) for c in ["place", "n", *packed]]))
+    scored = written.join(looked_up, "row", "left").select("numbers", "endings", "place", "n", *packed, "id", "held_out").mapInArrow(
+        _scorer(model._replace(emits=known / scale), top_counts, scale, endings),
         f"id {texts.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, log_counts double, score double")
     each = float(np.log10(size["tokens"] + 0.5 * (size["kinds"] + 1)))
     return scored.select("id", "held_out", "n_tokens", "n_known", F.lit(size["tokens"]).cast("long").alias("train_tokens"),
